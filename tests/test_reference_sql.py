@@ -1,0 +1,29 @@
+"""Every query that has a reference statement matches it, on two data sets."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.compare import assert_matches_sql
+from travelpanel.plans import loads, mart, quality, reports, vaccination, weather
+from travelpanel.plans import reference_sql, reference_sql_names
+
+JOB_MODULES = (mart, loads, reports, quality, vaccination, weather)
+
+
+def job(name: str):
+    for module in JOB_MODULES:
+        fn = getattr(module, name, None)
+        if callable(fn):
+            return fn
+    raise LookupError(name)
+
+
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_matches_reference_at_sf001(spark, sf001, name):
+    assert_matches_sql(job(name)(spark, sf001), sf001, reference_sql(name))
+
+
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_matches_reference_on_odd_rows(spark, odd_dir, name):
+    assert_matches_sql(job(name)(spark, odd_dir), odd_dir, reference_sql(name))
