@@ -99,7 +99,7 @@ def weather_sentinel_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     parsed = county_file_lines(spark, raw_dir).where(F.col("n_fields") == 13)
     per_line = parsed.select(
         "file_name",
-        F.right(F.element_at(F.split(F.trim("line"), r"\s+"), 1), F.lit(4)).cast("int").alias("year"),
+        "year",
         F.size(F.filter("values", lambda v: is_sentinel(v))).alias("_s"),
     )
     return per_line.groupBy("file_name", "year").agg(
