@@ -129,12 +129,22 @@ def tidy_measure(
     return rows.select("date", "fips", measure), rejected
 
 
-def widen_measures(
-    lines: DataFrame,
-    file_measures: dict[str, str],
-    measures: Sequence[str],
-    first_year: int = FIRST_KEPT_YEAR,
-) -> tuple[DataFrame, DataFrame]:
+def label_lines(lines: DataFrame, file_measures: dict[str, str], first_year: int = FIRST_KEPT_YEAR) -> tuple[DataFrame, DataFrame]:
+    """Readable lines from ``first_year`` on, labelled with their file's measure,
+    as ``(measure, fips, year, values)``; and the rejected lines."""
+    kept, rejected = readable_lines(lines)
+    measure_of = None
+    for name, m in file_measures.items():
+        measure_of = (F.when if measure_of is None else measure_of.when)(
+            F.col("file_name") == name, m
+        )
+    labelled = kept.where(F.col("year") >= first_year).select(
+        measure_of.alias("measure"), "fips", "year", "values"
+    )
+    return labelled, rejected
+
+
+def widen_labelled(labelled: DataFrame, measures: Sequence[str]) -> DataFrame:
     """One wide row per county-month of the anchor measure (the first one).
 
     Lines are grouped by county and year before they are unpivoted, so the
@@ -144,13 +154,6 @@ def widen_measures(
     collapse in the grouping.
     """
     anchor = measures[0]
-    kept, rejected = readable_lines(lines)
-    measure_of = None
-    for name, m in file_measures.items():
-        measure_of = (F.when if measure_of is None else measure_of.when)(
-            F.col("file_name") == name, m
-        )
-    labelled = kept.where(F.col("year") >= first_year).withColumn("measure", measure_of)
     per_line = labelled.groupBy("fips", "year").agg(
         *[F.max(F.when(F.col("measure") == m, F.col("values"))).alias(m) for m in measures]
     )
@@ -167,7 +170,7 @@ def widen_measures(
         )
     )
     long = per_line.select("fips", "year", months)
-    wide = long.where(F.col("_anchored") & ~is_sentinel(anchor)).select(
+    return long.where(F.col("_anchored") & ~is_sentinel(anchor)).select(
         F.concat(F.col("year").cast("string"), F.lit("-"), F.col("month"), F.lit("-01")).alias("date"),
         "fips",
         *[
@@ -175,4 +178,14 @@ def widen_measures(
             for m in measures
         ],
     )
-    return wide, rejected
+
+
+def widen_measures(
+    lines: DataFrame,
+    file_measures: dict[str, str],
+    measures: Sequence[str],
+    first_year: int = FIRST_KEPT_YEAR,
+) -> tuple[DataFrame, DataFrame]:
+    """The wide county-month table of the given measure files, and rejected lines."""
+    labelled, rejected = label_lines(lines, file_measures, first_year)
+    return widen_labelled(labelled, measures), rejected
