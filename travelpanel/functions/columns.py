@@ -66,8 +66,8 @@ def month_of(d: str | Column) -> Column:
     return F.substring(as_col(d), 6, 2)
 
 
-def month_start(d: str | Column) -> Column:
-    """The date text as a calendar date (its first 10 characters)."""
+def as_date(d: str | Column) -> Column:
+    """The calendar date of a ``yyyy-MM-dd...`` text (its first 10 characters)."""
     return F.to_date(date_key(d))
 
 
@@ -128,7 +128,7 @@ def band(v: str | Column, width: float) -> Column:
 
 def months_between_starts(later: str | Column, earlier: str | Column) -> Column:
     """Whole calendar months from one month-start date to another."""
-    later, earlier = month_start(later), month_start(earlier)
+    later, earlier = as_date(later), as_date(earlier)
     return (
         (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
     ).cast("int")

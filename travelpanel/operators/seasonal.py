@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from travelpanel.functions.columns import date_key, month_start, safe_ratio
+from travelpanel.functions.columns import date_key, as_date, safe_ratio
 
 # Measures compared with the same month two recorded years earlier.
 LAGGED_MEASURES = (
@@ -36,7 +36,7 @@ def seasonal_window(entity: str = "county_fips") -> Window:
 
 def month_index(d: str | Column) -> Column:
     """Months since year 0 of a date text; consecutive calendar months differ by 1."""
-    m = month_start(d)
+    m = as_date(d)
     return F.year(m) * 12 + F.month(m) - 1
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from travelpanel.functions.columns import (
     band,
     date_key,
-    month_start,
+    as_date,
     months_between_starts,
     ratio_of_sums,
     safe_ratio,
@@ -303,7 +303,7 @@ def trips_per_capita(spark: SparkSession, raw_dir: str) -> DataFrame:
 def _county_month_span(landed: DataFrame) -> DataFrame:
     """Every calendar month from each county's first to last landed month."""
     span = landed.groupBy("county_fips").agg(
-        F.min(month_start("date")).alias("_first"), F.max(month_start("date")).alias("_last")
+        F.min(as_date("date")).alias("_first"), F.max(as_date("date")).alias("_last")
     )
     return span.select(
         "county_fips",

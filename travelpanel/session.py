@@ -6,7 +6,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: str = "*", app: str = "travelpanel") -> SparkSession:
@@ -62,3 +62,14 @@ def job_storage(spark: SparkSession, raw_dir: str, job: str) -> str:
     key = raw_dir if "://" in raw_dir else os.path.abspath(raw_dir)
     tag = hashlib.sha1(key.rstrip("/").encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/travelpanel/{tag}/{job}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a DataFrame to the shared checkpoint folder and continue from the files.
+
+    Used before iterative work (model fitting) so each pass reads the stored
+    rows instead of recomputing the whole lineage, and so a lost executor
+    costs a re-read rather than a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
