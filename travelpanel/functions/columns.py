@@ -24,6 +24,12 @@ URBAN_DETAIL_LABELS = {
 
 # A plain decimal number: optional sign, digits with an optional point, no exponent.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# The same, allowing white space around it.
+PADDED_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"
+
+# White space removed from both ends of a text: blank, tab, line feed,
+# carriage return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def as_col(c: str | Column) -> Column:
@@ -32,12 +38,16 @@ def as_col(c: str | Column) -> Column:
 
 def strip_space(c: str | Column) -> Column:
     """Remove leading and trailing white space of any kind, not only blanks."""
-    return F.regexp_replace(as_col(c), r"^\s+|\s+$", "")
+    return F.btrim(as_col(c), F.lit(WHITE_SPACE))
 
 
 def is_plain_decimal(c: str | Column) -> Column:
-    """True when the text, once stripped, is a plain decimal number; NULL stays NULL."""
-    return strip_space(c).rlike(PLAIN_DECIMAL)
+    """True when the text, once stripped, is a plain decimal number; NULL stays NULL.
+
+    One pattern that tolerates surrounding white space, so validating a
+    record costs a single regular-expression match per value.
+    """
+    return as_col(c).rlike(PADDED_DECIMAL)
 
 
 def zero_pad(n: str | Column, width: int) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from travelpanel.functions.columns import (
@@ -19,12 +19,21 @@ LANDED_TRIP_COLUMNS = (
 )
 
 
-def invalid_measures(df: DataFrame) -> F.Column:
+def measure_ok(m: str) -> Column:
+    return F.col(m).isNull() | is_plain_decimal(m)
+
+
+def all_measures_ok() -> Column:
+    """True when every measure is NULL or a plain decimal number."""
+    ok = measure_ok(TRIP_MEASURES[0])
+    for m in TRIP_MEASURES[1:]:
+        ok = ok & measure_ok(m)
+    return ok
+
+
+def invalid_measures() -> Column:
     """Comma-separated names of measures that are neither NULL nor a plain number."""
-    return F.concat_ws(
-        ",",
-        *[F.when(F.col(m).isNotNull() & ~is_plain_decimal(m), F.lit(m)) for m in TRIP_MEASURES],
-    )
+    return F.concat_ws(",", *[F.when(~measure_ok(m), F.lit(m)) for m in TRIP_MEASURES])
 
 
 def split_valid_trips(raw: DataFrame, level: str = "County") -> tuple[DataFrame, DataFrame]:
@@ -34,20 +43,24 @@ def split_valid_trips(raw: DataFrame, level: str = "County") -> tuple[DataFrame,
     decimal number once stripped of white space (an empty text is invalid).
     The quarantine keeps the record as received plus a ``reason``.
     """
-    county = raw.where(F.col("level") == level).withColumn("_bad", invalid_measures(raw))
-    valid = county.where(F.col("_bad") == "").drop("_bad")
-    quarantine = county.where(F.col("_bad") != "").withColumn(
-        "reason", F.concat(F.lit("invalid measure: "), F.col("_bad"))
-    ).drop("_bad")
+    county = raw.where(F.col("level") == level)
+    valid = county.where(all_measures_ok())
+    quarantine = county.where(~all_measures_ok()).withColumn(
+        "reason", F.concat(F.lit("invalid measure: "), invalid_measures())
+    )
     return valid, quarantine
 
 
 def current_trips(valid: DataFrame) -> DataFrame:
-    """One current version per county and month, measures stripped of white space."""
-    trimmed = valid.select(
+    """One current version per county and month, measures stripped of white space.
+
+    The version is chosen before the stripping; stripping never changes which
+    record is current, and keeping the two apart keeps each generated stage small.
+    """
+    current = latest_per_key(valid.select(*LANDED_TRIP_COLUMNS), ["county_fips", "date"])
+    return current.select(
         *[strip_space(c).alias(c) if c in TRIP_MEASURES else F.col(c) for c in LANDED_TRIP_COLUMNS]
     )
-    return latest_per_key(trimmed, ["county_fips", "date"])
 
 
 def land_trips(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -64,12 +64,13 @@ def split_fields(line: str | Column = "line") -> Column:
 
 def line_problem(fields: Column) -> Column:
     """Why a line cannot be read as a code and twelve values, or NULL if it can."""
-    values = F.slice(fields, 2, 12)
-    bad_value = F.exists(values, lambda v: ~v.rlike(PLAIN_DECIMAL))
+    bad_value = F.lit(False)
+    for i in range(2, 14):
+        bad_value = bad_value | ~F.try_element_at(fields, F.lit(i)).rlike(PLAIN_DECIMAL)
     return (
         F.when(F.size(fields) == 0, "blank")
         .when(F.size(fields) != 13, "field_count")
-        .when(~F.element_at(fields, 1).rlike(r"^[0-9]{11}$"), "bad_code")
+        .when(~F.try_element_at(fields, F.lit(1)).rlike(r"^[0-9]{11}$"), "bad_code")
         .when(bad_value, "bad_value")
     )
 
@@ -84,9 +85,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "*",
         F.size(f).cast("int").alias("n_fields"),
         line_problem(f).alias("problem"),
-        packed_code_key(F.element_at(f, 1)).alias("fips"),
-        packed_code_year(F.element_at(f, 1)).alias("year"),
-        F.transform(F.slice(f, 2, 12), lambda v: v.try_cast("double")).alias("values"),
+        packed_code_key(F.try_element_at(f, F.lit(1))).alias("fips"),
+        packed_code_year(F.try_element_at(f, F.lit(1))).alias("year"),
+        F.array(*[F.try_element_at(f, F.lit(i)).try_cast("double") for i in range(2, 14)]).alias("values"),
     ).drop("_fields")
 
 
