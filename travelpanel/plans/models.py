@@ -171,14 +171,12 @@ def recovery_outcome_classifier(spark: SparkSession, raw_dir: str, threshold: fl
 # ---------------------------------------------------------------- clustering
 
 
-def county_trajectory_clusters(
-    spark: SparkSession, raw_dir: str, k: int = 4, seed: int = 11
-) -> DataFrame:
-    """K-means clusters of counties by the shape of their 2020-2023 recovery.
+def trajectory_vectors(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each county's 2020-2023 monthly recovery shape as a 48-value vector.
 
-    Each county's monthly ratios to its 2019 level form a 48-value vector
-    (one aggregation per county); a missing month takes the county's mean,
-    and the vector is divided by that mean so clusters follow shape, not level.
+    Monthly ratios to the 2019 level come from one aggregation per county; a
+    missing month takes the county's mean, and the vector is divided by that
+    mean so clusters follow shape, not level.
     """
     rows = baseline_rows(spark, raw_dir).where(
         F.col("ratio").isNotNull() & F.col("date").between("2020-01-01", "2023-12-31")
@@ -194,13 +192,20 @@ def county_trajectory_clusters(
         "months_used",
         *[(F.coalesce(F.col(f"m{m}"), F.col("mean_ratio")) / F.col("mean_ratio")).alias(f"m{m}") for m in range(48)],
     )
-    assembled = materialize(
-        VectorAssembler(inputCols=[f"m{m}" for m in range(48)], outputCol="features").transform(shaped)
-    )
-    n = assembled.count()
+    return VectorAssembler(inputCols=[f"m{m}" for m in range(48)], outputCol="features").transform(
+        shaped
+    ).select("county_fips", "months_used", "features")
+
+
+def county_trajectory_clusters(
+    spark: SparkSession, raw_dir: str, k: int = 4, seed: int = 11
+) -> DataFrame:
+    """K-means clusters of counties by the shape of their 2020-2023 recovery."""
+    vectors = materialize(trajectory_vectors(spark, raw_dir))
+    n = vectors.count()
     clusters = max(1, min(k, n))
-    model = KMeans(k=clusters, seed=seed, featuresCol="features", predictionCol="cluster").fit(assembled)
-    return model.transform(assembled).select(
+    model = KMeans(k=clusters, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+    return model.transform(vectors).select(
         "county_fips", F.col("cluster").cast("int").alias("cluster"), F.col("months_used").cast("int")
     )
 
