@@ -444,3 +444,54 @@ def recovery_vax_correlation(spark: SparkSession, raw_dir: str, min_pairs: int =
     return out.where(F.col("pairs") >= min_pairs).select(
         "date", "pairs", F.when((F.col("_vx") > 0) & (F.col("_vy") > 0), F.col("_r")).alias("correlation")
     )
+
+
+# ---------------------------------------------------------------- further segment views
+
+
+def recovery_by_state_metro(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Travel recovery per month by state and metro status together.
+
+    Separates a state's own recovery from its urban mix: a state whose metro
+    and non-metro counties both lag differs from one that only has more rural
+    counties.
+    """
+    rows = baseline_rows(spark, raw_dir).join(county_ruca(spark, raw_dir), "county_fips", "left")
+    return recovery(rows, ["state_code", "ruca"]).select(
+        "date", "state_code", "ruca", "recovery", "counties"
+    )
+
+
+def trips_distance_mix_shift(
+    spark: SparkSession, raw_dir: str, base_year: int = 2019, later_year: int = 2022
+) -> DataFrame:
+    """Per county and distance band, the band's share of trips in a base and a later year.
+
+    Only months of year with the band and the total present in both years
+    count, so a missing month does not tilt one side. One window-free pass:
+    bands are stacked, each county-month-of-year folds its two years, and a
+    second aggregation per county and band sums them.
+    """
+    clean = clean_trips_frame(spark, raw_dir).where(F.col("year").isin(base_year, later_year))
+    stacked = F.inline(
+        F.array(*[F.struct(F.lit(b).alias("band"), F.col(b).alias("value")) for b in TRIP_BANDS])
+    )
+    long = clean.select("county_fips", "month", "year", "trips", stacked).where(
+        F.col("value").isNotNull() & F.col("trips").isNotNull()
+    )
+
+    def in_year(y: int, c: str) -> Column:
+        return F.max(F.when(F.col("year") == y, F.col(c)))
+
+    paired = long.groupBy("county_fips", "band", "month").agg(
+        in_year(base_year, "value").alias("bv"),
+        in_year(base_year, "trips").alias("bt"),
+        in_year(later_year, "value").alias("lv"),
+        in_year(later_year, "trips").alias("lt"),
+    ).where(F.col("bv").isNotNull() & F.col("lv").isNotNull())
+    shares = paired.groupBy("county_fips", "band").agg(
+        ratio_of_sums(F.col("bv"), F.col("bt")).alias("base_share"),
+        ratio_of_sums(F.col("lv"), F.col("lt")).alias("later_share"),
+        F.count(F.lit(1)).cast("int").alias("months"),
+    )
+    return shares.withColumn("change", F.col("later_share") - F.col("base_share"))

@@ -112,3 +112,21 @@ def vaccination_decreases(spark: SparkSession, raw_dir: str) -> DataFrame:
     return with_prev.where(F.col("value") < F.col("prev_value")).select(
         "fips", "date", "prev_date", "prev_value", "value"
     )
+
+
+def booster_uptake_by_party(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Booster doses per completed series per month, by the county's 2020 winning party."""
+    landed = landed_vaccination_frame(spark, raw_dir)
+    rows = landed.select(
+        F.col("fips").alias("county_fips"),
+        date_key("date").alias("date"),
+        whole_number("booster_doses").alias("_boost"),
+        whole_number("series_complete_yes").alias("_yes"),
+    ).where(
+        (F.col("county_fips") != UNPLACED) & F.col("_boost").isNotNull() & (F.col("_yes") > 0)
+    )
+    joined = rows.join(county_party(spark, raw_dir), "county_fips", "left")
+    return joined.groupBy("date", "top_party").agg(
+        (F.sum("_boost") / F.sum("_yes")).alias("boosters_per_series"),
+        F.count(F.lit(1)).alias("counties"),
+    )

@@ -105,3 +105,41 @@ def weather_sentinel_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     return per_line.groupBy("file_name", "year").agg(
         F.sum("_s").cast("bigint").alias("sentinels"), F.count(F.lit(1)).alias("lines")
     )
+
+
+def weather_normals_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly normals published in the normals files against normals computed
+    from the county files over 1991-2020, per county, measure and month.
+
+    Both sides are reduced per county, measure and month before they are
+    joined, so the join carries one row per key on each side.
+    """
+    lines = read_raw(spark, raw_dir, "climate_lines")
+    measure = F.regexp_extract("file_name", weather_ops.MEASURE_FILE_PATTERN, 1)
+    is_norm = F.col("file_name").contains(weather_ops.NORMALS_MARKER)
+    norm_measure = F.regexp_extract("file_name", r"climdiv-norm-(.*)cy-", 1)
+    parsed = weather_ops.parse_lines(
+        lines.where(F.col("file_name").contains("cy-")).dropDuplicates(["file_name", "line"])
+    ).where(F.col("n_fields") == 13)
+    labelled = parsed.select(
+        "fips",
+        "year",
+        "values",
+        is_norm.alias("_norm"),
+        F.when(is_norm, norm_measure).otherwise(measure).alias("measure"),
+    )
+    monthly = weather_ops.monthly_rows(labelled, "value", keep=["measure", "_norm"]).withColumn(
+        "month", F.substring("date", 6, 2)
+    ).where(~is_sentinel("value"))
+    lo, hi = NORMAL_YEARS
+    computed = (
+        monthly.where(~F.col("_norm") & F.col("year").between(lo, hi))
+        .groupBy("fips", "measure", "month")
+        .agg(F.avg("value").alias("computed_normal"), F.count("value").alias("years"))
+    )
+    published = monthly.where(F.col("_norm")).groupBy("fips", "measure", "month").agg(
+        F.max("value").alias("published_normal")
+    )
+    return published.join(computed, ["fips", "measure", "month"], "left").withColumn(
+        "difference", F.col("published_normal") - F.col("computed_normal")
+    )
