@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_matches_sql
-from travelpanel.plans import loads, mart, quality, reports, vaccination, weather
+from travelpanel.plans import extracts, loads, mart, quality, reports, vaccination, weather
 from travelpanel.plans import reference_sql, reference_sql_names
 
-JOB_MODULES = (mart, loads, reports, quality, vaccination, weather)
+JOB_MODULES = (mart, loads, reports, quality, vaccination, weather, extracts)
 
 
 def job(name: str):

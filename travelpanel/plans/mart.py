@@ -80,25 +80,37 @@ def build_mart(
 ) -> DataFrame:
     """Join the five sources to each clean trips row and add the comparisons.
 
-    Vaccination and weather grow with time and are joined on county and day
-    by hash exchange; the three county dimensions are small and are left for
-    the planner to broadcast when their measured size allows. The lags run
-    after the joins, over the joined rows: a county with a tied election has
-    one row per winner and year. ``as_written`` keeps the miswritten trips
-    ratio (trips - 1) that tables built by the original formula carry.
+    The lags run over the joined rows, so a county with a tied election has
+    one row per winner and year and its lag reaches back one year. Joins that
+    can multiply rows (the county dimensions) therefore come before the
+    window; vaccination and weather are unique per county and day, so they
+    are joined after it without changing any lag.
+
+    The order also keeps exchanges few: the county dimensions are keyed by
+    county alone, so when they are too large to broadcast the trips are
+    hashed by county once for all three and the window (county and month of
+    year) reuses that partitioning; the day-keyed joins then share one more
+    exchange on county and day. Small dimensions are broadcast by the
+    planner from their measured size. ``as_written`` keeps the miswritten
+    trips ratio (trips - 1) that tables built by the original formula carry.
     """
     trips = clean.withColumn("date", date_key("date"))
+    cen = census.select(F.col("fips").alias("county_fips"), *CENSUS_COLUMNS)
+    ele = elections.select("county_fips", "percent_democrat", "top_party")
+    county_joined = (
+        trips.join(cen, "county_fips", "left")
+        .join(ele, "county_fips", "left")
+        .join(urban, "county_fips", "left")
+    )
+    compared = seasonal.with_seasonal_comparisons(
+        county_joined, as_written=("trips",) if as_written else ()
+    )
     vax = vaccination.select(
         date_key("date").alias("date"), F.col("fips").alias("county_fips"), *VAX_COLUMNS
     )
-    cen = census.select(F.col("fips").alias("county_fips"), *CENSUS_COLUMNS)
-    ele = elections.select("county_fips", "percent_democrat", "top_party")
     wea = weather.select("date", F.col("fips").alias("county_fips"), *WEATHER_MEASURES)
     joined = (
-        trips.join(vax, ["county_fips", "date"], "left")
-        .join(cen, "county_fips", "left")
-        .join(ele, "county_fips", "left")
-        .join(urban, "county_fips", "left")
+        compared.join(vax, ["county_fips", "date"], "left")
         .join(wea, ["county_fips", "date"], "left")
         .withColumn(
             "pct_pop_stay_at_home",
@@ -108,10 +120,7 @@ def build_mart(
             ),
         )
     )
-    compared = seasonal.with_seasonal_comparisons(
-        joined, as_written=("trips",) if as_written else ()
-    )
-    return compared.select(*MART_COLUMNS)
+    return joined.select(*MART_COLUMNS)
 
 
 # ---------------------------------------------------------------- jobs
