@@ -278,3 +278,24 @@ def test_unpivot_gives_twelve_rows_per_line(spark):
     parsed = weather_ops.parse_lines(lines)
     assert weather_ops.monthly_rows(parsed, "v").count() == 12
     assert parsed.where(F.col("problem").isNull()).count() == 1
+
+
+def test_delimited_extract_reads_under_declared_schema(spark, scratch_dir):
+    import os
+
+    from travelpanel.sources.raw import read_delimited
+    from travelpanel.sources.schemas import URBAN_RURAL_CODES
+
+    # A made-up urban-rural extract as delimited text.
+    path = os.path.join(scratch_dir, "codes.csv")
+    with open(path, "w") as f:
+        f.write(",".join(URBAN_RURAL_CODES.fieldNames()) + "\n")
+        f.write("1001,AA,Made-up County,,,1000,2,2,2\n")
+    got = read_delimited(spark, path, URBAN_RURAL_CODES).collect()
+    assert got[0].FIPS_code == 1001 and got[0]._2013_code == 2 and got[0].CBSA_title is None
+
+
+def test_lenient_share_gives_null_on_zero_total(spark):
+    df = spark.createDataFrame([(0.0, 0.0), (1.0, 3.0)], "a double, b double")
+    got = [r.s for r in df.select(C.share_of_total("a", "b", strict=False).alias("s")).collect()]
+    assert got == [None, 0.25]

@@ -93,10 +93,17 @@ def packed_code_key(code: str | Column) -> Column:
     return F.when(F.length(prefix) < 5, F.lpad(prefix, 5, "0")).otherwise(prefix)
 
 
-def share_of_total(a: str | Column, b: str | Column, places: int = 4) -> Column:
-    """``a / (a + b)`` rounded half away from zero."""
+def share_of_total(
+    a: str | Column, b: str | Column, places: int = 4, strict: bool = True
+) -> Column:
+    """``a / (a + b)`` rounded half away from zero.
+
+    A zero total fails the job under ANSI evaluation; with ``strict=False``
+    it gives NULL instead.
+    """
     a, b = as_col(a), as_col(b)
-    return F.round(a / (a + b), places)
+    share = a / (a + b) if strict else F.try_divide(a, a + b)
+    return F.round(share, places)
 
 
 def safe_ratio(x: str | Column, base: str | Column) -> Column:

@@ -69,8 +69,15 @@ def land_trips(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return current_trips(valid), quarantine
 
 
-def clean_trips(landed: DataFrame) -> DataFrame:
-    """Typed trips: the thirteen measures as doubles plus year and month of year."""
+def clean_trips(landed: DataFrame, strict: bool = True) -> DataFrame:
+    """Typed trips: the thirteen measures as doubles plus year and month of year.
+
+    With ``strict`` a malformed number fails the job (landed measures are
+    validated, so it does not happen on landed input); otherwise it gives NULL.
+    """
+    def typed(m: str) -> Column:
+        return F.col(m).cast("double") if strict else F.col(m).try_cast("double")
+
     return landed.select(
         "date",
         "state_code",
@@ -78,5 +85,5 @@ def clean_trips(landed: DataFrame) -> DataFrame:
         "county",
         year_of("date").alias("year"),
         month_of("date").alias("month"),
-        *[F.col(m).cast("double").alias(m) for m in TRIP_MEASURES],
+        *[typed(m).alias(m) for m in TRIP_MEASURES],
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from travelpanel.functions.columns import date_key, safe_ratio
+from travelpanel.functions.columns import date_key, safe_ratio, share_of_total
 from travelpanel.operators import dimensions as dims
 from travelpanel.operators import seasonal
 from travelpanel.operators import trips as trip_ops
@@ -77,6 +77,7 @@ def build_mart(
     urban: DataFrame,
     weather: DataFrame,
     as_written: bool = True,
+    strict: bool = True,
 ) -> DataFrame:
     """Join the five sources to each clean trips row and add the comparisons.
 
@@ -92,7 +93,9 @@ def build_mart(
     year) reuses that partitioning; the day-keyed joins then share one more
     exchange on county and day. Small dimensions are broadcast by the
     planner from their measured size. ``as_written`` keeps the miswritten
-    trips ratio (trips - 1) that tables built by the original formula carry.
+    trips ratio (trips - 1) that tables built by the original formula carry;
+    ``strict=False`` turns a zero population total into a NULL share instead
+    of a failure.
     """
     trips = clean.withColumn("date", date_key("date"))
     cen = census.select(F.col("fips").alias("county_fips"), *CENSUS_COLUMNS)
@@ -114,10 +117,7 @@ def build_mart(
         .join(wea, ["county_fips", "date"], "left")
         .withColumn(
             "pct_pop_stay_at_home",
-            F.round(
-                F.col("pop_stay_at_home") / (F.col("pop_stay_at_home") + F.col("pop_not_stay_at_home")),
-                4,
-            ),
+            share_of_total("pop_stay_at_home", "pop_not_stay_at_home", strict=strict),
         )
     )
     return joined.select(*MART_COLUMNS)

@@ -54,6 +54,24 @@ def read_declared(
     return spark.read.schema(declared).parquet(path)
 
 
+def read_delimited(
+    spark: SparkSession, path: str, declared: T.StructType, header: bool = True, sep: str = ","
+) -> DataFrame:
+    """Read a delimited text extract under a declared schema.
+
+    With a header, the header's names must equal the declared names in order;
+    a value that does not parse as its declared type fails the read.
+    """
+    return (
+        spark.read.schema(declared)
+        .option("header", header)
+        .option("sep", sep)
+        .option("enforceSchema", False)
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
+
+
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read JSON Lines records under an explicit schema.
 
