@@ -108,7 +108,9 @@ def build_mart(
     compared = seasonal.with_seasonal_comparisons(
         county_joined, as_written=("trips",) if as_written else ()
     )
-    vax = vaccination.select(
+    # Rows of doses not placed in a county never name a county; dropping them
+    # before the exchange keeps that hot code out of the join.
+    vax = vaccination.where(F.col("fips") != vax_ops.UNPLACED).select(
         date_key("date").alias("date"), F.col("fips").alias("county_fips"), *VAX_COLUMNS
     )
     wea = weather.select("date", F.col("fips").alias("county_fips"), *WEATHER_MEASURES)

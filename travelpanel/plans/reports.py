@@ -23,7 +23,7 @@ from travelpanel.functions.columns import (
 from travelpanel.operators import dimensions as dims
 from travelpanel.operators import seasonal
 from travelpanel.operators.recovery import recovery, recovery_rows
-from travelpanel.operators.vaccination import rate
+from travelpanel.operators.vaccination import UNPLACED, rate
 from travelpanel.plans import loads
 from travelpanel.plans.mart import clean_trips_frame, landed_trips_frame, landed_vaccination_frame
 from travelpanel.sources.raw import read_raw
@@ -38,6 +38,15 @@ def baseline_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     return seasonal.baseline_ratio(clean_trips_frame(spark, raw_dir))
 
 
+def placed_vaccination(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Landed vaccination rows of placed counties.
+
+    Rows of doses not placed in a county never match a county key; they are
+    dropped before any join so that hot code stays out of the exchange.
+    """
+    return landed_vaccination_frame(spark, raw_dir).where(F.col("fips") != UNPLACED)
+
+
 def county_ruca(spark: SparkSession, raw_dir: str) -> DataFrame:
     """``(county_fips, ruca)`` from the urban-rural codes; one row per county."""
     codes = read_raw(spark, raw_dir, "urban_rural_codes")
@@ -80,7 +89,7 @@ def recovery_by_party(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def recovery_by_vax_band(spark: SparkSession, raw_dir: str, width: float = 10) -> DataFrame:
     """Travel recovery per month by band of the completed-vaccination rate on the month's first day."""
-    vax = landed_vaccination_frame(spark, raw_dir).select(
+    vax = placed_vaccination(spark, raw_dir).select(
         date_key("date").alias("date"),
         F.col("fips").alias("county_fips"),
         band(rate("series_complete_pop_pct"), width).alias("band"),
@@ -424,7 +433,7 @@ def national_trips_sample_estimate(
 
 def recovery_vax_correlation(spark: SparkSession, raw_dir: str, min_pairs: int = 3) -> DataFrame:
     """Per month, the Pearson correlation across counties of recovery ratio and vaccination rate."""
-    vax = landed_vaccination_frame(spark, raw_dir).select(
+    vax = placed_vaccination(spark, raw_dir).select(
         date_key("date").alias("date"),
         F.col("fips").alias("county_fips"),
         rate("series_complete_pop_pct").alias("rate"),
