@@ -299,3 +299,25 @@ def test_lenient_share_gives_null_on_zero_total(spark):
     df = spark.createDataFrame([(0.0, 0.0), (1.0, 3.0)], "a double, b double")
     got = [r.s for r in df.select(C.share_of_total("a", "b", strict=False).alias("s")).collect()]
     assert got == [None, 0.25]
+
+
+def test_static_landing_rejects_a_mistyped_column(spark, scratch_dir):
+    from travelpanel.plans import loads
+
+    # A made-up census extract whose STATE column arrives as text.
+    spark.createDataFrame(
+        [("050", "01", 1, "S", "C", 14)], "SUMLEV string, STATE string, COUNTY long, STNAME string, CTYNAME string, YEAR long"
+    ).write.parquet(f"{scratch_dir}/census_estimates.parquet")
+    with pytest.raises(ValueError, match="STATE is string, declared bigint"):
+        loads.load_static_extracts(spark, scratch_dir, f"{scratch_dir}/out")
+
+
+def test_static_landing_rejects_a_missing_column(spark, scratch_dir):
+    from travelpanel.plans import loads
+
+    # A made-up census extract without its estimate columns.
+    spark.createDataFrame([("050", 1, 1)], "SUMLEV string, STATE long, COUNTY long").write.parquet(
+        f"{scratch_dir}/census_estimates.parquet"
+    )
+    with pytest.raises(ValueError, match="missing column"):
+        loads.load_static_extracts(spark, scratch_dir, f"{scratch_dir}/out")
