@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with a DuckDB reference statement."""
+"""Helpers that compare a Spark result with a DuckDB cross-check statement."""
 
 from __future__ import annotations
 

@@ -1,7 +1,7 @@
 """Jobs: each takes ``(spark, raw_dir)`` and returns a DataFrame.
 
 ``raw_dir`` is a folder holding the raw extracts as ``<table>.parquet``.
-Some queries also carry a reference statement in ``sql/<query>.sql``: an
+Some queries also carry a cross-check statement in ``sql/<query>.sql``: an
 independent formulation over the same raw tables (registered as views under
 their names) that the test suite compares the Spark job with.
 """
@@ -11,12 +11,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
-    """The reference statement of a query, over raw tables named as views."""
+def cross_check_sql(name: str) -> str:
+    """The cross-check statement of a query, over raw tables named as views."""
     return (resources.files(__name__) / "sql" / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
-    """Queries that have a reference statement."""
+def cross_check_names() -> list[str]:
+    """Queries that have a cross-check statement."""
     folder = resources.files(__name__) / "sql"
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
