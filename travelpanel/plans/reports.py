@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from travelpanel.functions.columns import (
+    as_date,
     band,
     date_key,
     as_date,
@@ -26,6 +27,7 @@ from travelpanel.operators.recovery import recovery
 from travelpanel.operators.vaccination import UNPLACED, rate
 from travelpanel.plans import loads
 from travelpanel.plans.mart import clean_trips_frame, landed_trips_frame, landed_vaccination_frame
+from travelpanel.plans.weather import weather_anomaly
 from travelpanel.sources.raw import read_raw
 from travelpanel.sources.schemas import TRIP_BANDS
 
@@ -504,3 +506,43 @@ def trips_distance_mix_shift(
         F.count(F.lit(1)).cast("int").alias("months"),
     )
     return shares.withColumn("change", F.col("later_share") - F.col("base_share"))
+
+
+def recovery_by_vax_band_lagged(
+    spark: SparkSession, raw_dir: str, lag_months: int = 2, width: float = 10
+) -> DataFrame:
+    """Travel recovery per month by the vaccination band of ``lag_months`` earlier.
+
+    Uptake and travel move with a delay, so each county-month is banded by
+    its completed-series rate on the first day of an earlier month.
+    """
+    vax = placed_vaccination(spark, raw_dir).select(
+        date_key("date").alias("rate_date"),
+        F.col("fips").alias("county_fips"),
+        band(rate("series_complete_pop_pct"), width).alias("band"),
+    )
+    rows = baseline_rows(spark, raw_dir).withColumn(
+        "rate_date", F.date_format(F.add_months(as_date("date"), -lag_months), "yyyy-MM-dd")
+    )
+    joined = rows.join(vax, ["county_fips", "rate_date"], "left")
+    return recovery(joined, ["band"]).select("date", "band", "recovery", "counties")
+
+
+def weather_extremes_recovery(spark: SparkSession, raw_dir: str, threshold: float = 5.0) -> DataFrame:
+    """Travel recovery per month in counties unusually warm, cold or normal for the month.
+
+    The class comes from the mean-temperature anomaly against the county's
+    1991-2020 normal for that calendar month: ``warm`` at ``threshold``
+    degrees or more above, ``cold`` at as much below, ``normal`` between,
+    NULL without a reading or a normal.
+    """
+    anomaly = weather_anomaly(spark, raw_dir).select(
+        "date",
+        F.col("fips").alias("county_fips"),
+        F.when(F.col("anomaly") >= threshold, "warm")
+        .when(F.col("anomaly") <= -threshold, "cold")
+        .when(F.col("anomaly").isNotNull(), "normal")
+        .alias("weather"),
+    )
+    rows = baseline_rows(spark, raw_dir).join(anomaly, ["county_fips", "date"], "left")
+    return recovery(rows, ["weather"]).select("date", "weather", "recovery", "counties")
