@@ -546,3 +546,45 @@ def weather_extremes_recovery(spark: SparkSession, raw_dir: str, threshold: floa
     )
     rows = baseline_rows(spark, raw_dir).join(anomaly, ["county_fips", "date"], "left")
     return recovery(rows, ["weather"]).select("date", "weather", "recovery", "counties")
+
+
+def recovery_by_svi(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Travel recovery per month by the county's social-vulnerability category (A-D).
+
+    The category is the one on the county's latest first-of-month vaccination
+    record; a county without one forms the NULL group.
+    """
+    latest = F.max(F.struct(F.col("date"), F.col("svi_ctgy")))
+    svi = (
+        placed_vaccination(spark, raw_dir)
+        .groupBy(F.col("fips").alias("county_fips"))
+        .agg(latest.alias("_l"))
+        .select("county_fips", F.col("_l.svi_ctgy").alias("svi_ctgy"))
+    )
+    rows = baseline_rows(spark, raw_dir).join(svi, "county_fips", "left")
+    return recovery(rows, ["svi_ctgy"]).select("date", "svi_ctgy", "recovery", "counties")
+
+
+def county_recovery_persistence(spark: SparkSession, raw_dir: str, min_pairs: int = 3) -> DataFrame:
+    """Per county, the correlation of its recovery ratio with the previous calendar month's.
+
+    High values mark steady recoveries, low ones erratic series. Pairs need
+    both months present with a ratio; counties with fewer than ``min_pairs``
+    pairs are left out, and zero variance on either side gives NULL.
+    """
+    rows = baseline_rows(spark, raw_dir).where(F.col("ratio").isNotNull())
+    w = Window.partitionBy("county_fips").orderBy(seasonal.month_index("date")).rangeBetween(-1, -1)
+    pairs = rows.select("county_fips", "ratio", F.max("ratio").over(w).alias("prev")).where(
+        F.col("prev").isNotNull()
+    )
+    out = pairs.groupBy("county_fips").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.corr("ratio", "prev").alias("_r"),
+        F.var_pop("ratio").alias("_vx"),
+        F.var_pop("prev").alias("_vy"),
+    )
+    return out.where(F.col("pairs") >= min_pairs).select(
+        "county_fips",
+        "pairs",
+        F.when((F.col("_vx") > 0) & (F.col("_vy") > 0), F.col("_r")).alias("persistence"),
+    )
