@@ -91,6 +91,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ).drop("_fields")
 
 
+def code_year(line: str | Column = "line") -> Column:
+    """Year in the first field of a line, read without splitting the whole line.
+
+    Equals the parsed year of any line that has a code; used to drop years a
+    job does not keep before the full parse.
+    """
+    line = F.col(line) if isinstance(line, str) else line
+    first = F.regexp_extract(line, r"^\s*(\S+)", 1)
+    return F.right(first, F.lit(4)).try_cast("int")
+
+
 def readable_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parsed lines with exactly 13 fields, and the rejected non-blank ones."""
     parsed = parse_lines(lines)
@@ -124,7 +135,9 @@ def tidy_measure(
     fields are rejected. Years before ``first_year`` and sentinel values are
     dropped; a missing (non-numeric) value stays as NULL.
     """
-    kept, rejected = readable_lines(lines.dropDuplicates(["file_name", "line"]))
+    distinct = lines.dropDuplicates(["file_name", "line"])
+    _, rejected = readable_lines(distinct)
+    kept, _ = readable_lines(distinct.where(code_year() >= first_year))
     recent = kept.where(F.col("year") >= first_year)
     rows = monthly_rows(recent, measure).where(~is_sentinel(measure))
     return rows.select("date", "fips", measure), rejected
@@ -133,7 +146,8 @@ def tidy_measure(
 def label_lines(lines: DataFrame, file_measures: dict[str, str], first_year: int = FIRST_KEPT_YEAR) -> tuple[DataFrame, DataFrame]:
     """Readable lines from ``first_year`` on, labelled with their file's measure,
     as ``(measure, fips, year, values)``; and the rejected lines."""
-    kept, rejected = readable_lines(lines)
+    _, rejected = readable_lines(lines)
+    kept, _ = readable_lines(lines.where(code_year() >= first_year))
     measure_of = None
     for name, m in file_measures.items():
         measure_of = (F.when if measure_of is None else measure_of.when)(

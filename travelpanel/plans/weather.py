@@ -38,21 +38,28 @@ def tidy_measure_file(
     return rows
 
 
-def county_file_lines(spark: SparkSession, raw_dir: str, measure: str | None = None) -> DataFrame:
-    """Valid, de-duplicated lines of county files (not normals), optionally of one measure."""
+def county_file_lines(
+    spark: SparkSession, raw_dir: str, measure: str | None = None, first_year: int | None = None
+) -> DataFrame:
+    """Parsed, de-duplicated lines of county files (not normals), optionally of one
+    measure and from ``first_year`` on (filtered before the full parse)."""
     pattern = f"{measure}cy-" if measure else "cy-"
     lines = read_raw(spark, raw_dir, "climate_lines").where(
         F.col("file_name").contains(pattern) & ~F.col("file_name").contains(weather_ops.NORMALS_MARKER)
     )
+    if first_year is not None:
+        lines = lines.where(weather_ops.code_year() >= first_year)
     return weather_ops.parse_lines(lines.dropDuplicates(["file_name", "line"]))
 
 
 def weather_anomaly(spark: SparkSession, raw_dir: str, first_year: int = 2019) -> DataFrame:
     """Monthly mean temperature since 2019 against the county's 1991-2020 normal for the month."""
-    parsed = county_file_lines(spark, raw_dir, "tmpc").where(F.col("problem").isNull())
+    lo, hi = NORMAL_YEARS
+    parsed = county_file_lines(spark, raw_dir, "tmpc", min(lo, first_year)).where(
+        F.col("problem").isNull()
+    )
     rows = weather_ops.monthly_rows(parsed, "tmpc").where(~is_sentinel("tmpc"))
     rows = rows.withColumn("month", F.substring("date", 6, 2))
-    lo, hi = NORMAL_YEARS
     w = Window.partitionBy("fips", "month")
     normal = F.avg(F.when(F.col("year").between(lo, hi), F.col("tmpc"))).over(w)
     out = rows.select("date", "fips", "year", "tmpc", normal.alias("normal"))
