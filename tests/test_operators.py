@@ -321,3 +321,24 @@ def test_static_landing_rejects_a_missing_column(spark, scratch_dir):
     )
     with pytest.raises(ValueError, match="missing column"):
         loads.load_static_extracts(spark, scratch_dir, f"{scratch_dir}/out")
+
+
+def test_text_weather_files_read_as_named_lines(spark, scratch_dir):
+    import os
+
+    from travelpanel.sources.raw import read_text_files
+
+    # Two made-up weather files as plain text.
+    folder = os.path.join(scratch_dir, "landing")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "climdiv-tmpccy-v1"), "w") as f:
+        f.write("01001022019 " + " ".join(["1.0"] * 12) + "\n\n")
+    with open(os.path.join(folder, "climdiv-pcpncy-v1"), "w") as f:
+        f.write("01001042019 " + " ".join(["2.0"] * 12) + "\n")
+    lines = read_text_files(spark, folder)
+    got = sorted((r.file_name, len(r.line.split())) for r in lines.collect())
+    assert got == [("climdiv-pcpncy-v1", 13), ("climdiv-tmpccy-v1", 0), ("climdiv-tmpccy-v1", 13)]
+    wide, rejected = weather_ops.widen_measures(
+        lines, {"climdiv-tmpccy-v1": "tmpc", "climdiv-pcpncy-v1": "pcpn"}, ["tmpc", "pcpn"]
+    )
+    assert wide.count() == 12 and rejected.count() == 0

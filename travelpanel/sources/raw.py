@@ -86,6 +86,18 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> D
     )
 
 
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of landed text files as ``(file_name, line)``, in one parallel scan.
+
+    The file name is the base name from the scan's file metadata, so weather
+    files downloaded into a folder become the same lines table the weather
+    jobs read. A glob or a folder may be given.
+    """
+    return spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
+    )
+
+
 def filtered_extract(
     spark: SparkSession, raw_dir: str, table: str, predicate: str | Column
 ) -> DataFrame:

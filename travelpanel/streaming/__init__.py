@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep landed tables and reports current."""
