@@ -54,10 +54,15 @@ def split_valid_trips(raw: DataFrame, level: str = "County") -> tuple[DataFrame,
 def current_trips(valid: DataFrame) -> DataFrame:
     """One current version per county and month, measures stripped of white space.
 
-    The version is chosen before the stripping; stripping never changes which
-    record is current, and keeping the two apart keeps each generated stage small.
+    Records equal in publication time and record id are copies of one
+    version, so the record id breaks ties on publication time exactly; the
+    other columns need not travel through the exchange when a report does
+    not use them. The version is chosen before the stripping, which keeps
+    each generated stage small.
     """
-    current = latest_per_key(valid.select(*LANDED_TRIP_COLUMNS), ["county_fips", "date"])
+    current = latest_per_key(
+        valid.select(*LANDED_TRIP_COLUMNS), ["county_fips", "date"], tie_break=["row_id"]
+    )
     return current.select(
         *[strip_space(c).alias(c) if c in TRIP_MEASURES else F.col(c) for c in LANDED_TRIP_COLUMNS]
     )

@@ -12,15 +12,18 @@ def latest_per_key(
     df: DataFrame,
     keys: Sequence[str | Column],
     order_col: str = "published_at",
+    tie_break: Sequence[str] | None = None,
 ) -> DataFrame:
     """Keep, per key, the row with the latest ``order_col``.
 
-    Exact repeats collapse to one row. When differing rows tie on
-    ``order_col`` the greatest row wins, so reruns pick the same one. The
-    plan is one hash exchange on the key and a sort inside each partition;
-    every key group holds only the versions of one record.
+    Exact repeats collapse to one row. Rows tied on ``order_col`` are ordered
+    by ``tie_break`` (default: every other column), greatest first, so reruns
+    pick the same row. Naming a short tie-break that identifies a version
+    (such as a record id) lets the optimizer drop columns a caller does not
+    use before the exchange. The plan is one hash exchange on the key, with a
+    per-partition top-1 before it, and a sort inside each partition.
     """
-    others = [c for c in df.columns if c != order_col]
+    others = [c for c in df.columns if c != order_col] if tie_break is None else list(tie_break)
     w = Window.partitionBy(*keys).orderBy(
         F.col(order_col).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in others]
     )
