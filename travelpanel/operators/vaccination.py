@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,28 @@ def current_vaccination(raw: DataFrame) -> DataFrame:
     return latest_per_key(raw, ["date", "fips", spread])
 
 
+def current_vaccination_columns(
+    raw: DataFrame, columns: Sequence[str], unplaced: bool = True
+) -> DataFrame:
+    """Current vaccination records reduced to ``columns``, for reports.
+
+    Placed counties keep their latest publication per day, ties broken by the
+    requested columns, so only those columns travel through the exchange.
+    Unplaced rows are kept distinct over the whole record (two different
+    records are two rows even when the requested columns agree), then
+    reduced; ``unplaced=False`` leaves them out.
+    """
+    keys = ["date", "fips"]
+    values = [c for c in columns if c not in (*keys, "published_at")]
+    wanted = [*keys, "published_at", *values]
+    placed = raw.where(F.col("fips") != UNPLACED).select(*wanted)
+    current = latest_per_key(placed, keys, tie_break=values)
+    if not unplaced:
+        return current.select(*columns)
+    distinct_unplaced = raw.where(F.col("fips") == UNPLACED).dropDuplicates().select(*wanted)
+    return current.unionByName(distinct_unplaced).select(*columns)
+
+
 def land_vaccination(raw: DataFrame) -> DataFrame:
     """Landed vaccination table: current records of the first day of each month.
 

@@ -313,7 +313,7 @@ def vaccination_uptake_fit(spark: SparkSession, raw_dir: str) -> DataFrame:
     Fitted to the county's current completed-series rate by day; one county
     (at most a few hundred days) per grouped pandas call.
     """
-    current = current_frame(spark, raw_dir).where(F.col("fips") != UNPLACED)
+    current = current_frame(spark, raw_dir, ["date", "fips", "series_complete_pop_pct"], unplaced=False)
     points = current.select(
         "fips",
         F.datediff(as_date("date"), F.lit(UPTAKE_ORIGIN.strftime("%Y-%m-%d")).cast("date")).alias("day"),

@@ -1,37 +1,8 @@
-WITH vax_all AS (
-    SELECT * FROM vaccination_records
-    QUALIFY fips = 'UNK'
-         OR row_number() OVER (PARTITION BY date, fips ORDER BY published_at DESC,
-                                                      date DESC NULLS LAST,
-                                                      fips DESC NULLS LAST,
-                                                      mmwr_week DESC NULLS LAST,
-                                                      recip_county DESC NULLS LAST,
-                                                      recip_state DESC NULLS LAST,
-                                                      completeness_pct DESC NULLS LAST,
-                                                      administered_dose1_recip DESC NULLS LAST,
-                                                      administered_dose1_pop_pct DESC NULLS LAST,
-                                                      series_complete_yes DESC NULLS LAST,
-                                                      series_complete_pop_pct DESC NULLS LAST,
-                                                      series_complete_12plus DESC NULLS LAST,
-                                                      series_complete_12pluspop_pct DESC NULLS LAST,
-                                                      series_complete_18plus DESC NULLS LAST,
-                                                      series_complete_18pluspop_pct DESC NULLS LAST,
-                                                      series_complete_65plus DESC NULLS LAST,
-                                                      series_complete_65pluspop_pct DESC NULLS LAST,
-                                                      administered_dose1_recip_18plus DESC NULLS LAST,
-                                                      administered_dose1_recip_18pluspop_pct DESC NULLS LAST,
-                                                      administered_dose1_recip_65plus DESC NULLS LAST,
-                                                      administered_dose1_recip_65pluspop_pct DESC NULLS LAST,
-                                                      booster_doses DESC NULLS LAST,
-                                                      booster_doses_vax_pct DESC NULLS LAST,
-                                                      booster_doses_18plus DESC NULLS LAST,
-                                                      booster_doses_65plus DESC NULLS LAST,
-                                                      svi_ctgy DESC NULLS LAST,
-                                                      metro_status DESC NULLS LAST,
-                                                      census2019 DESC NULLS LAST) = 1
-), current_vax AS (
-    SELECT DISTINCT * FROM vax_all
-),
+WITH placed_current AS (
+    SELECT date, fips, published_at, series_complete_yes FROM vaccination_records
+    WHERE fips <> 'UNK'
+    QUALIFY row_number() OVER (PARTITION BY date, fips ORDER BY published_at DESC, series_complete_yes DESC NULLS LAST) = 1
+), current_vax AS (SELECT * FROM placed_current),
 r AS (
     SELECT fips, left(date, 10) AS date, TRY_CAST(series_complete_yes AS BIGINT) AS value
     FROM current_vax WHERE fips <> 'UNK' AND TRY_CAST(series_complete_yes AS BIGINT) IS NOT NULL

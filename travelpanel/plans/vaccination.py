@@ -16,9 +16,14 @@ from travelpanel.sources.raw import read_raw
 MILESTONE_RATE = 50.0
 
 
-def current_frame(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Current vaccination records of every day."""
-    return vax_ops.current_vaccination(read_raw(spark, raw_dir, "vaccination_records"))
+def current_frame(
+    spark: SparkSession, raw_dir: str, columns: list[str] | None = None, unplaced: bool = True
+) -> DataFrame:
+    """Current vaccination records of every day, whole or reduced to ``columns``."""
+    raw = read_raw(spark, raw_dir, "vaccination_records")
+    if columns is None:
+        return vax_ops.current_vaccination(raw)
+    return vax_ops.current_vaccination_columns(raw, columns, unplaced)
 
 
 def state_daily_totals(current: DataFrame) -> DataFrame:
@@ -34,7 +39,9 @@ def state_daily_totals(current: DataFrame) -> DataFrame:
 
 def vaccination_state_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Daily completed-vaccination totals per state, including doses not placed in a county."""
-    return state_daily_totals(current_frame(spark, raw_dir))
+    return state_daily_totals(
+        current_frame(spark, raw_dir, ["date", "fips", "recip_state", "series_complete_yes"])
+    )
 
 
 def vaccination_monthly_change(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -49,7 +56,7 @@ def vaccination_monthly_change(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def vaccination_milestones(spark: SparkSession, raw_dir: str, level: float = MILESTONE_RATE) -> DataFrame:
     """The first day each county reached ``level`` percent with a completed series."""
-    current = current_frame(spark, raw_dir).where(F.col("fips") != UNPLACED)
+    current = current_frame(spark, raw_dir, ["date", "fips", "series_complete_pop_pct"], unplaced=False)
     day = date_key("date")
     per_county = current.groupBy("fips").agg(
         F.min(F.when(rate("series_complete_pop_pct") >= level, day)).alias("first_date"),
@@ -99,7 +106,7 @@ def vaccination_by_metro(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def vaccination_decreases(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Days on which a county's cumulative completed count fell below its previous report."""
-    current = current_frame(spark, raw_dir).where(F.col("fips") != UNPLACED)
+    current = current_frame(spark, raw_dir, ["date", "fips", "series_complete_yes"], unplaced=False)
     rows = current.select(
         "fips", date_key("date").alias("date"), whole_number("series_complete_yes").alias("value")
     ).where(F.col("value").isNotNull())
