@@ -342,3 +342,18 @@ def test_text_weather_files_read_as_named_lines(spark, scratch_dir):
         lines, {"climdiv-tmpccy-v1": "tmpc", "climdiv-pcpncy-v1": "pcpn"}, ["tmpc", "pcpn"]
     )
     assert wide.count() == 12 and rejected.count() == 0
+
+
+def test_static_csv_landing_round_trips(spark, sf001, scratch_dir):
+    from travelpanel.plans import loads
+    from travelpanel.sources.raw import read_raw
+
+    csv_dir = f"{scratch_dir}/csv"
+    for table in loads.STATIC_EXTRACTS:
+        read_raw(spark, sf001, table).coalesce(1).write.option("header", True).csv(f"{csv_dir}/{table}.csv")
+    report = {r.table: (r.rows, r.columns) for r in loads.load_static_csv(spark, csv_dir, f"{scratch_dir}/out").collect()}
+    for table in loads.STATIC_EXTRACTS:
+        original = read_raw(spark, sf001, table)
+        landed = spark.read.parquet(f"{scratch_dir}/out/landed/{table}")
+        assert report[table] == (original.count(), len(original.columns))
+        assert sorted(map(tuple, landed.collect()), key=repr) == sorted(map(tuple, original.collect()), key=repr)

@@ -19,6 +19,7 @@ from travelpanel.sources.raw import (
     overwrite_table,
     raw_path,
     read_declared,
+    read_delimited,
     read_raw,
 )
 from travelpanel.sources.schemas import RAW_SCHEMAS
@@ -115,6 +116,32 @@ def load_weather(spark: SparkSession, raw_dir: str, storage: str | None = None)
     return spark.read.parquet(land_weather(spark, raw_dir, root))
 
 
+def _landing_report(spark: SparkSession, table: str, target: str) -> DataFrame:
+    stored = spark.read.parquet(target)
+    return stored.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(table).alias("table"), "rows", F.lit(len(stored.columns)).alias("columns")
+    )
+
+
+def load_static_csv(spark: SparkSession, csv_dir: str, storage: str) -> DataFrame:
+    """Land the static extracts delivered as delimited text (``<table>.csv`` with a header).
+
+    Each file is read under its declared schema: a header that does not name
+    the declared columns in order, or a value that does not parse as its
+    type, fails the job. Returns the same landing report as the Parquet path.
+    """
+    reports = []
+    for table in STATIC_EXTRACTS:
+        df = read_delimited(spark, f"{csv_dir.rstrip('/')}/{table}.csv", RAW_SCHEMAS[table])
+        target = f"{storage}/landed/{table}"
+        overwrite_table(df, target)
+        reports.append(_landing_report(spark, table, target))
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
+
+
 def load_static_extracts(
     spark: SparkSession, raw_dir: str, storage: str | None = None
 ) -> DataFrame:
@@ -131,12 +158,7 @@ def load_static_extracts(
         df = read_declared(spark, raw_path(raw_dir, table), declared, table)
         target = f"{root}/landed/{table}"
         overwrite_table(df, target)
-        stored = spark.read.parquet(target)
-        reports.append(
-            stored.agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(table).alias("table"), "rows", F.lit(len(stored.columns)).alias("columns")
-            )
-        )
+        reports.append(_landing_report(spark, table, target))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
