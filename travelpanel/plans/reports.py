@@ -588,3 +588,19 @@ def county_recovery_persistence(spark: SparkSession, raw_dir: str, min_pairs: in
         "pairs",
         F.when((F.col("_vx") > 0) & (F.col("_vy") > 0), F.col("_r")).alias("persistence"),
     )
+
+
+def recovery_by_completeness(spark: SparkSession, raw_dir: str, width: float = 10) -> DataFrame:
+    """Travel recovery per month by band of the state's vaccination-record completeness.
+
+    Each vaccination record carries the share of its state's records that name
+    a county; the county's first-of-month record gives the band, so counties
+    of poorly reporting states can be compared with the rest.
+    """
+    vax = placed_vaccination(spark, raw_dir).select(
+        date_key("date").alias("date"),
+        F.col("fips").alias("county_fips"),
+        band(rate("completeness_pct"), width).alias("band"),
+    )
+    rows = baseline_rows(spark, raw_dir).join(vax, ["county_fips", "date"], "left")
+    return recovery(rows, ["band"]).select("date", "band", "recovery", "counties")
