@@ -217,39 +217,39 @@ def trips_forecast(spark: SparkSession, raw_dir: str, horizon: int = 12) -> Data
     """Seasonal forecast of each county's monthly trips for ``horizon`` months after the data ends.
 
     A month's forecast is the county's trips in the same month one year
-    earlier (two when that is beyond the data too), scaled by the growth of
-    its latest 12 months over the 12 before. The data end is the last month
-    present in the landed trips.
+    earlier (two when that is beyond the data too, scaled once more), scaled
+    by the growth of its latest 12 months over the 12 before. The data end is
+    the last month present in the landed trips. One aggregation per county
+    carries its last 24 months as columns, and the forecasts are computed
+    from them, so the history is shuffled once and never joined back.
     """
+    if not 1 <= horizon <= 12:
+        raise ValueError("horizon must be between 1 and 12 months")
     clean = clean_trips_frame(spark, raw_dir).where(F.col("trips").isNotNull())
     rows = clean.select("county_fips", seasonal.month_index("date").alias("mi"), "trips")
     last = rows.agg(F.max("mi")).first()[0]
     if last is None:
         return spark.createDataFrame([], "county_fips string, date string, forecast double, growth double")
-    recent = rows.withColumn("end", F.lit(last))
-    growth = recent.groupBy("county_fips").agg(
+    back = F.lit(last) - F.col("mi")
+    per_county = rows.groupBy("county_fips").agg(
         ratio_of_sums(
-            F.when(F.col("mi") > F.col("end") - 12, F.col("trips")),
-            F.when((F.col("mi") <= F.col("end") - 12) & (F.col("mi") > F.col("end") - 24), F.col("trips")),
+            F.when(back < 12, F.col("trips")), F.when((back >= 12) & (back < 24), F.col("trips"))
         ).alias("growth"),
-        F.first("end").alias("end"),
-    )
-    targets = growth.select(
-        "county_fips", "growth", F.explode(F.sequence(F.col("end") + 1, F.col("end") + horizon)).alias("mi")
+        *[F.max(F.when(back == k, F.col("trips"))).alias(f"v{k}") for k in range(24)],
     )
-    history = rows.select("county_fips", F.col("mi").alias("_mi"), F.col("trips").alias("_t"))
-    one = targets.join(
-        history, (targets.county_fips == history.county_fips) & (history._mi == targets.mi - 12), "left"
-    ).select(targets.county_fips, "growth", "mi", F.col("_t").alias("last_year"))
-    two = one.join(
-        history, (one.county_fips == history.county_fips) & (history._mi == one.mi - 24), "left"
-    ).select(one.county_fips, "growth", "mi", "last_year", F.col("_t").alias("two_years"))
-    base = F.coalesce("last_year", F.col("two_years") * F.coalesce("growth", F.lit(1.0)))
-    return two.select(
-        "county_fips",
-        F.format_string("%04d-%02d-01", (F.col("mi") / 12).cast("int"), (F.col("mi") % 12 + 1).cast("int")).alias("date"),
-        (base * F.coalesce("growth", F.lit(1.0))).alias("forecast"),
-        "growth",
+    g = F.coalesce(F.col("growth"), F.lit(1.0))
+    steps = []
+    for h in range(1, horizon + 1):
+        target = last + h
+        base = F.coalesce(F.col(f"v{12 - h}"), F.col(f"v{24 - h}") * g)
+        steps.append(
+            F.struct(
+                F.lit(f"{target // 12:04d}-{target % 12 + 1:02d}-01").alias("date"),
+                (base * g).alias("forecast"),
+            )
+        )
+    return per_county.select("county_fips", "growth", F.inline(F.array(*steps))).select(
+        "county_fips", "date", "forecast", "growth"
     )
 
 
