@@ -214,16 +214,21 @@ def pandemic_trough(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def recovery_month(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Each county's first month after its 2020 trough with travel back at the 2019 level."""
+    """Each county's first month after its 2020 trough with travel back at the 2019 level.
+
+    One window over the county finds the trough on every row, and one
+    aggregation on the same partitioning takes the first recovered month:
+    the county's rows are exchanged once and never joined back.
+    """
     rows = baseline_rows(spark, raw_dir).select("county_fips", "date", "ratio")
-    troughs = _troughs(rows)
-    recovered = (
-        rows.join(troughs, "county_fips")
-        .where((F.col("date") > F.col("trough_date")) & (F.col("ratio") >= 1.0))
-        .groupBy("county_fips")
-        .agg(F.min("date").alias("recovered_date"))
+    in_2020 = F.col("date").startswith("2020") & F.col("ratio").isNotNull()
+    trough = F.min(F.when(in_2020, F.struct("ratio", "date"))).over(Window.partitionBy("county_fips"))
+    marked = rows.withColumn("_t", trough).where(F.col("_t").isNotNull())
+    after = (F.col("date") > F.col("_t.date")) & (F.col("ratio") >= 1.0)
+    out = marked.groupBy("county_fips").agg(
+        F.first("_t.date").alias("trough_date"),
+        F.min(F.when(after, F.col("date"))).alias("recovered_date"),
     )
-    out = troughs.join(recovered, "county_fips", "left")
     return out.select(
         "county_fips",
         "trough_date",
@@ -311,62 +316,70 @@ def trips_per_capita(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
-def _county_month_span(landed: DataFrame) -> DataFrame:
-    """Every calendar month from each county's first to last landed month."""
-    span = landed.groupBy("county_fips").agg(
-        F.min(as_date("date")).alias("_first"), F.max(as_date("date")).alias("_last")
+def month_text(index: Column) -> Column:
+    """``yyyy-MM-01`` of a month index (months since year 0)."""
+    return F.format_string(
+        "%04d-%02d-01", F.floor(index / 12).cast("int"), (F.pmod(index, F.lit(12)) + 1).cast("int")
     )
-    return span.select(
-        "county_fips",
-        F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("_month"),
-    ).select("county_fips", F.date_format("_month", "yyyy-MM-dd").alias("date"))
+
+
+def _with_following_months(rows: DataFrame) -> DataFrame:
+    """Each row with the months up to its county's next present month, exploded.
+
+    ``_k`` is 0 for the present row and 1, 2, ... for the missing months that
+    follow it; months after the county's last row are not generated.
+    """
+    w = Window.partitionBy("county_fips").orderBy("_i")
+    nxt = F.lead("_i").over(w)
+    spans = rows.withColumn("_next", nxt)
+    gap = F.coalesce(F.col("_next") - F.col("_i") - 1, F.lit(0))
+    return spans.select("*", F.explode(F.sequence(F.lit(0), gap)).alias("_k"))
 
 
 def county_month_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Months missing inside each county's run of landed travel records."""
-    landed = landed_trips_frame(spark, raw_dir).select("county_fips", date_key("date").alias("date"))
-    span = _county_month_span(landed)
-    present = landed.select(F.col("county_fips").alias("_c"), F.col("date").alias("_d"))
-    missing = span.join(
-        present,
-        F.col("county_fips").eqNullSafe(F.col("_c")) & (F.col("date") == F.col("_d")),
-        "left_anti",
+    """Months missing inside each county's run of landed travel records.
+
+    One window over each county pairs every present month with the next;
+    the months strictly between them are the gaps.
+    """
+    landed = landed_trips_frame(spark, raw_dir).select(
+        "county_fips", seasonal.month_index("date").alias("_i")
+    )
+    months = _with_following_months(landed)
+    return months.where(F.col("_k") > 0).select(
+        "county_fips", month_text(F.col("_i") + F.col("_k")).alias("missing_date")
     )
-    return missing.select("county_fips", F.col("date").alias("missing_date"))
 
 
 def missing_month_imputation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Fill missing or empty monthly trips by straight-line interpolation.
 
-    Each county's months from first to last are generated, known trips are
-    attached, and the nearest known months before and after come from two
-    running windows over the county's months.
+    Every month from a county's first to last landed month is generated from
+    its present months (one window), and the nearest known months before and
+    after come from two running windows on the same partitioning, so the
+    county's rows are exchanged once.
     """
     clean = clean_trips_frame(spark, raw_dir).select(
-        "county_fips", date_key("date").alias("date"), "trips"
-    )
-    span = _county_month_span(clean)
-    known = clean.select(F.col("county_fips").alias("_c"), F.col("date").alias("_d"), "trips")
-    months = span.join(
-        known,
-        F.col("county_fips").eqNullSafe(F.col("_c")) & (F.col("date") == F.col("_d")),
-        "left",
-    ).drop("_c", "_d")
-    idx = seasonal.month_index("date")
-    months = months.withColumn("_i", idx)
-    point = F.when(F.col("trips").isNotNull(), F.struct(F.col("_i").alias("i"), F.col("trips").alias("v")))
-    before = Window.partitionBy("county_fips").orderBy("_i").rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy("county_fips").orderBy("_i").rowsBetween(0, Window.unboundedFollowing)
+        "county_fips", seasonal.month_index("date").alias("_i"), "trips"
+    )
+    months = _with_following_months(clean).select(
+        "county_fips",
+        (F.col("_i") + F.col("_k")).alias("_m"),
+        F.when(F.col("_k") == 0, F.col("trips")).alias("trips"),
+    )
+    point = F.when(F.col("trips").isNotNull(), F.struct(F.col("_m").alias("i"), F.col("trips").alias("v")))
+    before = Window.partitionBy("county_fips").orderBy("_m").rowsBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy("county_fips").orderBy("_m").rowsBetween(0, Window.unboundedFollowing)
     filled = months.select(
         "*",
         F.last(point, ignorenulls=True).over(before).alias("_a"),
         F.first(point, ignorenulls=True).over(after).alias("_b"),
     )
     a, b = F.col("_a"), F.col("_b")
-    interp = a["v"] + (b["v"] - a["v"]) * (F.col("_i") - a["i"]) / (b["i"] - a["i"])
+    interp = a["v"] + (b["v"] - a["v"]) * (F.col("_m") - a["i"]) / (b["i"] - a["i"])
     return filled.select(
         "county_fips",
-        "date",
+        month_text(F.col("_m")).alias("date"),
         F.when(F.col("trips").isNotNull(), F.col("trips"))
         .when(a.isNotNull() & b.isNotNull(), interp)
         .alias("trips"),
