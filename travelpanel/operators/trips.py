@@ -57,13 +57,14 @@ def current_trips(valid: DataFrame) -> DataFrame:
     Records equal in publication time and record id are copies of one
     version, so the record id breaks ties on publication time exactly; the
     other columns need not travel through the exchange when a report does
-    not use them. The records are hashed by county alone: that satisfies
-    this window and every later per-county window (seasonal lags, baselines,
-    runs), so a report exchanges the trips once. The version is chosen
-    before the stripping, which keeps each generated stage small.
+    not use them. The exchange is keyed by county and month, so Spark keeps
+    a per-partition top-1 before it and a large group of copies of one
+    record collapses map-side instead of landing in one task. The version is
+    chosen before the stripping, which keeps each generated stage small.
     """
-    by_county = valid.select(*LANDED_TRIP_COLUMNS).repartition("county_fips")
-    current = latest_per_key(by_county, ["county_fips", "date"], tie_break=["row_id"])
+    current = latest_per_key(
+        valid.select(*LANDED_TRIP_COLUMNS), ["county_fips", "date"], tie_break=["row_id"]
+    )
     return current.select(
         *[strip_space(c).alias(c) if c in TRIP_MEASURES else F.col(c) for c in LANDED_TRIP_COLUMNS]
     )
