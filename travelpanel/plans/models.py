@@ -25,10 +25,10 @@ from travelpanel.functions.columns import date_key, as_date, ratio_of_sums
 from travelpanel.operators import dimensions as dims
 from travelpanel.operators import seasonal
 from travelpanel.operators.recovery import recovery_rows
-from travelpanel.operators.vaccination import UNPLACED, rate
+from travelpanel.operators.vaccination import rate
 from travelpanel.plans import loads
-from travelpanel.plans.mart import clean_trips_frame, landed_vaccination_frame
-from travelpanel.plans.reports import baseline_rows, county_ruca
+from travelpanel.plans.mart import clean_trips_frame
+from travelpanel.plans.reports import baseline_rows, county_ruca, placed_vaccination
 from travelpanel.plans.vaccination import current_frame
 from travelpanel.session import materialize
 from travelpanel.sources.raw import read_raw
@@ -60,8 +60,8 @@ def county_features(spark: SparkSession, raw_dir: str, vax_date: str, weather_ye
         "county_fips", F.col("MEDIAN_AGE_TOT").alias("age")
     )
     vax = (
-        landed_vaccination_frame(spark, raw_dir)
-        .where((date_key("date") == vax_date) & (F.col("fips") != UNPLACED))
+        placed_vaccination(spark, raw_dir, ["series_complete_pop_pct"])
+        .where(date_key("date") == vax_date)
         .select(F.col("fips").alias("county_fips"), rate("series_complete_pop_pct").alias("vax"))
     )
     temp = (

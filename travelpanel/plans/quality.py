@@ -15,6 +15,7 @@ from travelpanel.functions.columns import (
 from travelpanel.operators import dimensions as dims
 from travelpanel.operators import weather as weather_ops
 from travelpanel.plans import mart as mart_plans
+from travelpanel.plans.reports import placed_vaccination
 from travelpanel.session import job_storage
 from travelpanel.sources.raw import overwrite_table, read_raw
 from travelpanel.sources.schemas import TRIP_BANDS, TRIP_MEASURES
@@ -182,7 +183,7 @@ def state_name_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
             F.col("state").alias("value"),
         )
     )
-    vax = mart_plans.landed_vaccination_frame(spark, raw_dir).select(
+    vax = placed_vaccination(spark, raw_dir, ["recip_state"]).select(
         F.substring("fips", 1, 2).alias("state"), F.lit("vax").alias("source"), F.col("recip_state").alias("value")
     )
     rows = census.unionByName(trips).unionByName(elections).unionByName(vax).where(

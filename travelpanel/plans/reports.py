@@ -24,9 +24,9 @@ from travelpanel.functions.columns import (
 from travelpanel.operators import dimensions as dims
 from travelpanel.operators import seasonal
 from travelpanel.operators.recovery import recovery
-from travelpanel.operators.vaccination import UNPLACED, rate
+from travelpanel.operators.vaccination import current_vaccination_columns, is_month_start, rate
 from travelpanel.plans import loads
-from travelpanel.plans.mart import clean_trips_frame, landed_trips_frame, landed_vaccination_frame
+from travelpanel.plans.mart import clean_trips_frame, landed_trips_frame
 from travelpanel.plans.weather import weather_anomaly
 from travelpanel.sources.raw import read_raw
 from travelpanel.sources.schemas import TRIP_BANDS
@@ -40,13 +40,16 @@ def baseline_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     return seasonal.baseline_ratio(clean_trips_frame(spark, raw_dir))
 
 
-def placed_vaccination(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Landed vaccination rows of placed counties.
+def placed_vaccination(spark: SparkSession, raw_dir: str, columns: list[str]) -> DataFrame:
+    """Landed first-of-month vaccination rows of placed counties, reduced to
+    ``date``, ``fips`` and ``columns``.
 
     Rows of doses not placed in a county never match a county key; they are
-    dropped before any join so that hot code stays out of the exchange.
+    left out before any exchange, so that hot code stays out of joins. Only
+    the requested columns travel through the version choice.
     """
-    return landed_vaccination_frame(spark, raw_dir).where(F.col("fips") != UNPLACED)
+    raw = read_raw(spark, raw_dir, "vaccination_records").where(is_month_start("date"))
+    return current_vaccination_columns(raw, ["date", "fips", *columns], unplaced=False)
 
 
 def county_ruca(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -91,7 +94,7 @@ def recovery_by_party(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def recovery_by_vax_band(spark: SparkSession, raw_dir: str, width: float = 10) -> DataFrame:
     """Travel recovery per month by band of the completed-vaccination rate on the month's first day."""
-    vax = placed_vaccination(spark, raw_dir).select(
+    vax = placed_vaccination(spark, raw_dir, ["series_complete_pop_pct"]).select(
         date_key("date").alias("date"),
         F.col("fips").alias("county_fips"),
         band(rate("series_complete_pop_pct"), width).alias("band"),
@@ -448,7 +451,7 @@ def national_trips_sample_estimate(
 
 def recovery_vax_correlation(spark: SparkSession, raw_dir: str, min_pairs: int = 3) -> DataFrame:
     """Per month, the Pearson correlation across counties of recovery ratio and vaccination rate."""
-    vax = placed_vaccination(spark, raw_dir).select(
+    vax = placed_vaccination(spark, raw_dir, ["series_complete_pop_pct"]).select(
         date_key("date").alias("date"),
         F.col("fips").alias("county_fips"),
         rate("series_complete_pop_pct").alias("rate"),
@@ -529,7 +532,7 @@ def recovery_by_vax_band_lagged(
     Uptake and travel move with a delay, so each county-month is banded by
     its completed-series rate on the first day of an earlier month.
     """
-    vax = placed_vaccination(spark, raw_dir).select(
+    vax = placed_vaccination(spark, raw_dir, ["series_complete_pop_pct"]).select(
         date_key("date").alias("rate_date"),
         F.col("fips").alias("county_fips"),
         band(rate("series_complete_pop_pct"), width).alias("band"),
@@ -569,7 +572,7 @@ def recovery_by_svi(spark: SparkSession, raw_dir: str) -> DataFrame:
     """
     latest = F.max(F.struct(F.col("date"), F.col("svi_ctgy")))
     svi = (
-        placed_vaccination(spark, raw_dir)
+        placed_vaccination(spark, raw_dir, ["svi_ctgy"])
         .groupBy(F.col("fips").alias("county_fips"))
         .agg(latest.alias("_l"))
         .select("county_fips", F.col("_l.svi_ctgy").alias("svi_ctgy"))
@@ -610,7 +613,7 @@ def recovery_by_completeness(spark: SparkSession, raw_dir: str, width: float = 1
     a county; the county's first-of-month record gives the band, so counties
     of poorly reporting states can be compared with the rest.
     """
-    vax = placed_vaccination(spark, raw_dir).select(
+    vax = placed_vaccination(spark, raw_dir, ["completeness_pct"]).select(
         date_key("date").alias("date"),
         F.col("fips").alias("county_fips"),
         band(rate("completeness_pct"), width).alias("band"),

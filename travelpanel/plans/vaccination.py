@@ -9,8 +9,7 @@ from travelpanel.functions.columns import date_key
 from travelpanel.operators import seasonal
 from travelpanel.operators import vaccination as vax_ops
 from travelpanel.operators.vaccination import UNPLACED, rate, whole_number
-from travelpanel.plans.mart import landed_vaccination_frame
-from travelpanel.plans.reports import county_party
+from travelpanel.plans.reports import county_party, placed_vaccination
 from travelpanel.sources.raw import read_raw
 
 MILESTONE_RATE = 50.0
@@ -46,7 +45,7 @@ def vaccination_state_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def vaccination_monthly_change(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Month-over-month change of each county's completed-vaccination rate."""
-    landed = landed_vaccination_frame(spark, raw_dir).where(F.col("fips") != UNPLACED)
+    landed = placed_vaccination(spark, raw_dir, ["series_complete_pop_pct"])
     rows = landed.select("fips", date_key("date").alias("date"), rate("series_complete_pop_pct").alias("rate"))
     w = Window.partitionBy("fips").orderBy(seasonal.month_index("date")).rangeBetween(-1, -1)
     return rows.select(
@@ -72,16 +71,14 @@ def vaccination_milestones(spark: SparkSession, raw_dir: str, level: float = MIL
 
 
 def _population_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
-    landed = landed_vaccination_frame(spark, raw_dir)
+    landed = placed_vaccination(spark, raw_dir, ["metro_status", "series_complete_yes", "census2019"])
     return landed.select(
         F.col("fips").alias("county_fips"),
         date_key("date").alias("date"),
         "metro_status",
         whole_number("series_complete_yes").alias("_yes"),
         whole_number("census2019").alias("_pop"),
-    ).where(
-        (F.col("county_fips") != UNPLACED) & F.col("_yes").isNotNull() & (F.col("_pop") > 0)
-    )
+    ).where(F.col("_yes").isNotNull() & (F.col("_pop") > 0))
 
 
 def _population_rate(rows: DataFrame, by: str) -> DataFrame:
@@ -123,15 +120,13 @@ def vaccination_decreases(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def booster_uptake_by_party(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Booster doses per completed series per month, by the county's 2020 winning party."""
-    landed = landed_vaccination_frame(spark, raw_dir)
+    landed = placed_vaccination(spark, raw_dir, ["booster_doses", "series_complete_yes"])
     rows = landed.select(
         F.col("fips").alias("county_fips"),
         date_key("date").alias("date"),
         whole_number("booster_doses").alias("_boost"),
         whole_number("series_complete_yes").alias("_yes"),
-    ).where(
-        (F.col("county_fips") != UNPLACED) & F.col("_boost").isNotNull() & (F.col("_yes") > 0)
-    )
+    ).where(F.col("_boost").isNotNull() & (F.col("_yes") > 0))
     joined = rows.join(county_party(spark, raw_dir), "county_fips", "left")
     return joined.groupBy("date", "top_party").agg(
         (F.sum("_boost") / F.sum("_yes")).alias("boosters_per_series"),
