@@ -102,13 +102,19 @@ def code_year(line: str | Column = "line") -> Column:
     return F.right(first, F.lit(4)).try_cast("int")
 
 
+# A line of exactly 13 white-space separated fields.
+THIRTEEN_FIELDS = r"^\s*\S+(\s+\S+){12}\s*$"
+
+
 def readable_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parsed lines with exactly 13 fields, and the rejected non-blank ones."""
-    parsed = parse_lines(lines)
-    kept = parsed.where(F.col("n_fields") == 13)
-    rejected = parsed.where((F.col("n_fields") != 13) & (F.col("n_fields") > 0)).select(
-        "file_name", "line", F.col("n_fields").alias("fields")
-    )
+    """Parsed lines with exactly 13 fields, and the rejected non-blank ones.
+
+    Lines are matched against one 13-field pattern first; only the lines
+    that fail it are split to report their field count.
+    """
+    kept = parse_lines(lines).where(F.col("n_fields") == 13)
+    odd = lines.where(~F.col("line").rlike(THIRTEEN_FIELDS) & (strip_space("line") != ""))
+    rejected = odd.select("file_name", "line", F.size(split_fields("line")).cast("int").alias("fields"))
     return kept, rejected
 
 
