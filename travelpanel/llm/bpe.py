@@ -28,6 +28,8 @@ PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 #: Ids, and the ranks of merge rules, are packed into one number above and below this many bits.
 WIDTH = 24
 NO_RULE = 1 << 62
+#: Pieces of more than one of these many bytes, up to the next, are merged together; longer ones singly.
+LENGTHS = (0, 4, 6, 8, 10, 13, 17, 25, 40)
 #: White space that a space follows belongs to both neighbours of that space.
 RUN = regex.compile(r"\s ")
 
@@ -104,17 +106,21 @@ class Merges:
                 offer(before[k], k)
         return [x for x in ids if x >= 0]
 
-    def merge_many(self, pieces: list[str], longest: int = 40) -> list[tuple[int, ...]]:
-        """Token ids of many pieces, merged side by side; those of over ``longest`` bytes singly."""
+    def merge_many(self, pieces: list[str]) -> list[tuple[int, ...]]:
+        """Token ids of many pieces; those of like length are merged side by side."""
         coded = [p.encode("utf-8", "replace") for p in pieces]
-        sizes = np.array([len(c) if len(c) <= longest else 0 for c in coded], np.int64)
-        out: list = [None if n else tuple(self.merge(p)) for n, p in zip(sizes, pieces, strict=True)]
-        rows = np.flatnonzero(sizes)
-        if not len(rows):
-            return out
-        width = int(sizes.max()) + 1
+        sizes = np.array([len(c) for c in coded], np.int64)
+        out: list = [None] * len(pieces)
+        for low, high in zip(LENGTHS, LENGTHS[1:], strict=False):
+            rows = np.flatnonzero((sizes > low) & (sizes <= high))
+            if len(rows):
+                self._merge_rows(coded, sizes, rows, out)
+        return [tuple(self.merge(p)) if ids is None else ids for p, ids in zip(pieces, out, strict=True)]
+
+    def _merge_rows(self, coded: list[bytes], sizes: np.ndarray, rows: np.ndarray, out: list) -> None:
+        width = int(sizes[rows].max()) + 1
         ids = np.full((len(rows), width), -1, np.int64)
-        joined = np.frombuffer(b"".join(c for c, n in zip(coded, sizes, strict=True) if n), np.uint8)
+        joined = np.frombuffer(b"".join([coded[r] for r in rows.tolist()]), np.uint8)
         ids[np.arange(width) < sizes[rows, None]] = np.array(self.first)[joined]
         rules = self._ranks(ids[:, :-1], ids[:, 1:])
         columns = np.arange(width - 1)
@@ -133,7 +139,6 @@ class Merges:
             rules[k, at] = self._ranks(ids[k, at], ids[k, at + 1])
             left = np.maximum(at - 1, 0)
             rules[k, left] = self._ranks(ids[k, left], ids[k, left + 1])
-        return out
 
     def _ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The packed rule of each pair of ids, or NO_RULE."""
@@ -239,7 +244,7 @@ class Lexicon:
 
 
 def _mapped(path: str) -> np.ndarray:
-    array = np.load(path, mmap_mode="r")
+    array = np.asarray(np.load(path, mmap_mode="r"))  # still mapped, but quicker to index
     return array if array.size else np.zeros(0, array.dtype)
 
 
@@ -259,15 +264,15 @@ class Encoder:
         for text in texts:
             words.update((text or "").split(" "))
         words.discard("")
-        new = sorted(words.difference(self.recent))
+        new = list(words.difference(self.recent))
         if len(self.recent) + len(new) > self.limit:
             self.recent.clear()
-            new = sorted(words)
+            new = list(words)
         found = self.lexicon.find(new)
         self.recent.update((w, tuple(ids)) for w, ids in zip(new, found, strict=True) if ids is not None)
         unseen = [w for w, ids in zip(new, found, strict=True) if ids is None]
         split = [PATTERN.findall(" " + w) for w in unseen]
-        pieces = sorted(set(chain.from_iterable(split)))
+        pieces = list(set(chain.from_iterable(split)))
         merged = dict(zip(pieces, self.merges.merge_many(pieces), strict=True))
         self.recent.update((w, tuple(chain.from_iterable(merged[p] for p in own))) for w, own in zip(unseen, split, strict=True))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from travelpanel.llm.tasks import filter_batches, map_batches
 
-MARKS = re.compile(r"[\W_]+")
+MARKS = re.compile(r"[^\w ]|_")
 #: Stand-ins for a token that no passage has, and for one without letters and digits.
 OTHER, NOTHING = -1, -2
 #: Two neighbouring words a, b of passages are numbered a * PAIR + b.
@@ -27,9 +27,9 @@ PAIR = 1 << 31
 NO_PAIR = -(1 << 62)
 
 
-def plain(token: str) -> str:
-    """A token in lower case without punctuation."""
-    return token.lower() if token.isalnum() else MARKS.sub("", token.lower())
+def plain(tokens: list[str]) -> list[str]:
+    """Tokens in lower case without punctuation."""
+    return MARKS.sub("", " ".join(tokens).lower()).split(" ") if tokens else []
 
 
 def edits_allowed(words: int, share: float) -> int:
@@ -124,7 +124,7 @@ class Benchmark:
         self.vocabulary: dict[str, int] = {}
         by_length = defaultdict(list)
         for number, text in items:
-            words = [w for w in map(plain, (text or "").split()) if w]
+            words = [w for w in plain((text or "").split()) if w]
             if words:
                 ids = [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words]
                 by_length[len(ids)].append((number, ids))
@@ -136,12 +136,23 @@ class Benchmark:
         self.classes = [list(g) for _, g in groupby(self.tables, key=lambda x: int(np.log(x.length) / np.log(1.3)))]
         self.pairs = np.unique(np.concatenate([[NO_PAIR], *(x.pairs for x in self.tables)]))
         self.padding = np.full(max((x.length for x in self.tables), default=0) + 1, OTHER)
-        self.seen = _Seen(self.vocabulary)
-
-    def find(self, text: str | None) -> list[dict]:
-        """The passages in a text: item, edits, and the words from first to last."""
-        if len(self.seen) > 300_000:
-            self.seen = _Seen(self.vocabulary)
+        self.seen: dict[str, int] = {}
+
+    def find(self, texts: list[str | None], limit: int = 300_000) -> list[list[dict]]:
+        """The passages in each text: item, edits, and the words from first to last.
+
+        Numbers of up to ``limit`` recent tokens are kept from call to call.
+        """
+        words: set[str] = set()
+        for text in texts:
+            words.update((text or "").split())
+        new = list(words.difference(self.seen))
+        if len(self.seen) + len(new) > limit:
+            self.seen, new = {}, list(words)
+        self.seen.update((t, self.vocabulary.get(w, OTHER) if w else NOTHING) for t, w in zip(new, plain(new), strict=True))
+        return [self._one(text) for text in texts]
+
+    def _one(self, text: str | None) -> list[dict]:
         tokens = (text or "").split()
         words = np.fromiter(map(self.seen.__getitem__, tokens), np.int64, len(tokens))
         places = np.flatnonzero(words != NOTHING)
@@ -195,19 +206,6 @@ class Benchmark:
         return found
 
 
-class _Seen(dict):
-    """Numbers of tokens as they stand in texts."""
-
-    def __init__(self, vocabulary: dict[str, int]):
-        super().__init__()
-        self.vocabulary = vocabulary
-
-    def __missing__(self, token: str) -> int:
-        word = plain(token)
-        self[token] = number = self.vocabulary.get(word, OTHER) if word else NOTHING
-        return number
-
-
 def read_blocks(items: DataFrame, block: int) -> list[list[tuple[int, str]]]:
     """The distinct passages in blocks of at most ``block``, each small enough to send to every task."""
     rows = [(r["item_id"], r["text"]) for r in items.select("item_id", "text").distinct().toLocalIterator()]
@@ -216,7 +214,7 @@ def read_blocks(items: DataFrame, block: int) -> list[list[tuple[int, str]]]:
 
 
 def find_passages(
-    docs: DataFrame, items: DataFrame, share: float = 0.2, recall: float = 0.99, sampled: int = 2, block: int = 20_000
+    docs: DataFrame, items: DataFrame, share: float = 0.2, recall: float = 0.99, sampled: int = 1, block: int = 20_000
 ) -> DataFrame:
     """One row for each document and benchmark passage that it holds.
 
@@ -237,7 +235,7 @@ def find_passages(
 
         def start(index=index):
             def run(ids, texts):
-                rows = [{"doc_id": i} | f for i, t in zip(ids, texts, strict=True) for f in index.find(t)]
+                rows = [{"doc_id": i} | f for i, found in zip(ids, index.find(texts), strict=True) for f in found]
                 return {c: [r[c] for r in rows] for c in ("doc_id", "item_id", "edits", "first_word", "last_word")}
 
             return run
@@ -248,7 +246,7 @@ def find_passages(
 
 
 def drop_contaminated(
-    docs: DataFrame, items: DataFrame, share: float = 0.2, recall: float = 0.99, sampled: int = 2, block: int = 20_000
+    docs: DataFrame, items: DataFrame, share: float = 0.2, recall: float = 0.99, sampled: int = 1, block: int = 20_000
 ) -> DataFrame:
     """The rows of ``docs`` whose text holds no passage of ``items``, judged as in ``find_passages``."""
     for part in read_blocks(items, block):
@@ -256,7 +254,7 @@ def drop_contaminated(
         index = Benchmark(part, share, recall, sampled)
 
         def start(index=index):
-            return lambda texts: [not index.find(t) for t in texts]
+            return lambda texts: [not found for found in index.find(texts)]
 
         docs = filter_batches(docs, "text", start)
     return docs

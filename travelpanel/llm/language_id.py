@@ -8,8 +8,6 @@ with a penalty for each switch, labels the spans of a text.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
-from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,7 +16,7 @@ from pyspark.sql import functions as F
 from travelpanel.llm.tasks import bounded_sample, filter_batches, map_batches
 
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+OTHER = re.compile(r"[^\w\s]|[\d_]")
 #: First code point of each range of letters, and the script of the range.
 SCRIPTS = (
     (0x0041, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "armenian"),
@@ -30,19 +28,25 @@ SCRIPTS = (
 )
 STARTS = [first for first, _ in SCRIPTS]
 NAMES = sorted({name for _, name in SCRIPTS})
+SCRIPT_NUMBERS = np.array([NAMES.index(name) for _, name in SCRIPTS])
 BUCKETS = 1 << 15
 #: A word's score for one language lies at most this far below its best.
 WORD_LIMIT = 6.0
 
 
-def script(word: str) -> int:
-    """Position in ``NAMES`` of the script that the word's first letter belongs to."""
-    return NAMES.index(SCRIPTS[max(0, bisect_right(STARTS, ord(word[0])) - 1)][1])
+def letters_of(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of a text's letters and spaces, and the bucket of each with its two neighbours.
+
+    Punctuation and digits inside words are left out; words are parted by single spaces.
+    """
+    codes = np.frombuffer(f" {OTHER.sub('', text.lower())} ".encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    around = codes[:-2] * 31337 + codes[1:-1] * 977 + codes[2:]
+    return codes, np.concatenate([[0], around % BUCKETS, [0]])
 
 
-def trigrams(word: str) -> list[int]:
-    padded = f" {word} "
-    return [crc32(padded[k : k + 3].encode("utf-8", "surrogatepass")) % BUCKETS for k in range(len(padded) - 2)]
+def scripts_of(codes: np.ndarray) -> np.ndarray:
+    """Position in ``NAMES`` of the script of each letter."""
+    return SCRIPT_NUMBERS[np.maximum(np.searchsorted(STARTS, codes, "right") - 1, 0)]
 
 
 class LanguageModel:
@@ -54,15 +58,19 @@ class LanguageModel:
         share = scripts / np.maximum(scripts.sum(axis=1, keepdims=True), 1)
         self.allowed = share.T >= 0.01
 
-    def word_scores(self, token: str) -> tuple[np.ndarray, int]:
-        """Scores of a token's letters by language, the best being 0, and the number of letters."""
-        total, letters = np.zeros(len(self.languages), np.float32), 0
-        for word in LETTERS.findall(token):
-            allowed = self.allowed[script(word)]
-            scores = self.logs[:, trigrams(word.lower())].sum(axis=1)
-            total += np.where(allowed, scores, scores.min() - WORD_LIMIT) if allowed.any() else scores
-            letters += len(word)
-        return np.maximum(total - total.max(), -WORD_LIMIT), letters
+    def word_scores(self, tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Scores of each token's letters by language, the best being 0, and the numbers of letters."""
+        codes, buckets = letters_of(" ".join(tokens))
+        spaces = np.flatnonzero(codes == 32)
+        letters = np.diff(spaces) - 1
+        found = self.logs.T[buckets]
+        found[spaces] = 0
+        sums = np.cumsum(found, axis=0, dtype=np.float64)
+        scores = sums[spaces[1:]] - sums[spaces[:-1]]
+        allowed = self.allowed[scripts_of(codes[np.minimum(spaces[:-1] + 1, len(codes) - 1)])]
+        allowed |= ~allowed.any(axis=1, keepdims=True)
+        scores = np.where(allowed, scores, scores.min(axis=1, keepdims=True) - WORD_LIMIT)
+        return np.maximum(scores - scores.max(axis=1, keepdims=True), -WORD_LIMIT), letters
 
 
 def viterbi(scores: np.ndarray, penalty: float) -> np.ndarray:
@@ -72,46 +80,45 @@ def viterbi(scores: np.ndarray, penalty: float) -> np.ndarray:
     lows = np.minimum.accumulate(np.vstack([np.zeros(scores.shape[1]), gains[:-1]]), axis=0)
     if (gains - lows).max() <= penalty:  # no stretch of another label pays for one switch
         return np.full(len(scores), main)
-    best, back = scores[0].astype(float), np.empty(scores.shape, np.int32)
-    stay = np.arange(scores.shape[1])
-    for t in range(1, len(scores)):
-        top = int(best.argmax())
-        switch = best[top] - penalty > best
-        back[t] = np.where(switch, top, stay)
-        best = np.where(switch, best[top] - penalty, best) + scores[t]
-    path = np.empty(len(scores), np.int64)
-    path[-1] = best.argmax()
-    for t in range(len(scores) - 1, 0, -1):
-        path[t - 1] = back[t, path[t]]
-    return path
+    # Few texts get here; for a handful of labels plain numbers are quicker than arrays.
+    rows = scores.tolist()
+    best, back = rows[0], []
+    for row in rows[1:]:
+        top = max(best)
+        switched = top - penalty
+        back.append((best.index(top), [b < switched for b in best]))
+        best = [(switched if b < switched else b) + s for b, s in zip(best, row, strict=True)]
+    path = [best.index(max(best))]
+    for top, moved in reversed(back):
+        path.append(top if moved[path[-1]] else path[-1])
+    return np.array(path[::-1])
 
 
 class Identifier:
     """Labels texts under a model; keeps the scores of up to ``words`` recent tokens."""
 
-    def __init__(self, model: LanguageModel, penalty: float, words: int = 200_000):
+    def __init__(self, model: LanguageModel, penalty: float, words: int = 300_000):
         self.model, self.penalty, self.limit = model, penalty, words
-        self._clear()
-
-    def _clear(self) -> None:
-        self.scores = np.zeros((4096, len(self.model.languages)), np.float32)
-        self.letters = np.zeros(4096, np.int64)
-        self.ids = _Numbers(self._add)
-
-    def _add(self, token: str) -> int:
-        at = len(self.ids)
-        if at == len(self.letters):
-            self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-            self.letters = np.concatenate([self.letters, np.zeros_like(self.letters)])
-        self.scores[at], self.letters[at] = self.model.word_scores(token)
-        return at
-
-    def __call__(self, text: str | None) -> tuple[str, float, list[dict]]:
-        """Main language, its share of the letters, and the spans with their languages."""
+        self.ids: dict[str, int] = {}
+        self.scores, self.letters = np.zeros((0, len(model.languages))), np.zeros(0, np.int64)
+
+    def label(self, texts: list[str | None]) -> list[tuple[str, float, list[dict]]]:
+        """Main language of each text, its share of the letters, and the spans with their languages."""
         if not self.model.languages:
-            return UNKNOWN, 0.0, []
-        if len(self.ids) > self.limit:
-            self._clear()
+            return [(UNKNOWN, 0.0, [])] * len(texts)
+        words: set[str] = set()
+        for text in texts:
+            words.update((text or "").split())
+        new = list(words.difference(self.ids))
+        if len(self.ids) + len(new) > self.limit:
+            self.ids, self.scores, self.letters, new = {}, self.scores[:0], self.letters[:0], list(words)
+        if new:
+            scores, letters = self.model.word_scores(new)
+            self.ids.update(zip(new, range(len(self.ids), len(self.ids) + len(new)), strict=True))
+            self.scores, self.letters = np.concatenate([self.scores, scores]), np.concatenate([self.letters, letters])
+        return [self._one(text) for text in texts]
+
+    def _one(self, text: str | None) -> tuple[str, float, list[dict]]:
         tokens = (text or "").split()
         ids = np.fromiter(map(self.ids.__getitem__, tokens), np.int64, len(tokens))
         worded = self.letters[ids] > 0
@@ -134,16 +141,6 @@ class Identifier:
         return self.model.languages[main], float(shares[main] / shares.sum()), spans
 
 
-class _Numbers(dict):
-    def __init__(self, add):
-        super().__init__()
-        self.add = add
-
-    def __missing__(self, token: str) -> int:
-        self[token] = at = self.add(token)
-        return at
-
-
 def fit(labelled: DataFrame, bound: int = 20_000) -> LanguageModel:
     """Fit on rows of ``text`` and ``lang``; rows without either are left out.
 
@@ -155,13 +152,10 @@ def fit(labelled: DataFrame, bound: int = 20_000) -> LanguageModel:
         def count(texts, langs):
             out: dict[str, list] = {"lang": [], "bucket": [], "n": []}
             for lang in sorted(set(langs)):
-                grams, scripts = np.zeros(BUCKETS, np.int64), np.zeros(len(NAMES), np.int64)
-                for text, own in zip(texts, langs, strict=True):
-                    if own == lang:
-                        for word in LETTERS.findall(text):
-                            scripts[script(word)] += 1
-                            for g in trigrams(word.lower()):
-                                grams[g] += 1
+                own = " ".join(" ".join(t.split()) for t, of in zip(texts, langs, strict=True) if of == lang)
+                codes, buckets = letters_of(own)
+                grams = np.bincount(buckets[codes != 32], minlength=BUCKETS)
+                scripts = np.bincount(scripts_of(codes[codes != 32]), minlength=len(NAMES))
                 both = np.concatenate([grams, scripts])
                 at = np.flatnonzero(both)
                 out["lang"] += [lang] * len(at)
@@ -188,10 +182,10 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 12.0) -> Da
     """
 
     def start():
-        label = Identifier(model, penalty)
+        label = Identifier(model, penalty).label
 
         def run(ids, texts):
-            langs, scores, spans = zip(*map(label, texts), strict=True) if ids else ((), (), ())
+            langs, scores, spans = zip(*label(texts), strict=True) if ids else ((), (), ())
             return {"doc_id": ids, "lang_pred": langs, "score": scores, "spans": spans}
 
         return run
@@ -204,11 +198,10 @@ def keep_identified(docs: DataFrame, model: LanguageModel, share: float = 0.5, p
     """The rows of ``docs`` whose text has a main language with at least ``share`` of its letters."""
 
     def start():
-        label = Identifier(model, penalty)
+        label = Identifier(model, penalty).label
 
         def keep(texts):
-            found = map(label, texts)
-            return [lang != UNKNOWN and score >= share for lang, score, _ in found]
+            return [lang != UNKNOWN and score >= share for lang, score, _ in label(texts)]
 
         return keep
 

@@ -50,7 +50,7 @@ class ToxicityModel:
         return float(-np.expm1(-doubt)), found
 
 
-def fit(labelled: DataFrame, bound: int = 20_000, clue_count: int = 3_000, min_docs: int = 3) -> ToxicityModel:
+def fit(labelled: DataFrame, bound: int = 10_000, clue_count: int = 3_000, min_docs: int = 3) -> ToxicityModel:
     """Fit on rows of ``text`` and ``toxic`` (1 or 0); rows without either are left out.
 
     About ``bound`` distinct texts at most are used, drawn by hash of the text. The
@@ -113,7 +113,7 @@ def _bags(rows: DataFrame, names: list[str]) -> dict[str, list]:
     return map_batches(rows, start, "toxic int, sentences int, clues array<array<int>>").toArrow().to_pydict()
 
 
-def _train(bags: dict[str, list], names: list[str], steps: int = 600, rate: float = 0.05, decay: float = 2e-5) -> ToxicityModel:
+def _train(bags: dict[str, list], names: list[str], steps: int = 400, rate: float = 0.05, decay: float = 2e-5) -> ToxicityModel:
     """Full-batch gradient steps (Adam) on the documents' log-likelihood."""
     label = np.array(bags["toxic"])
     plain = np.array(bags["sentences"]) - np.array([len(x) for x in bags["clues"]])
