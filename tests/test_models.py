@@ -20,10 +20,9 @@ def test_forecast_matches_pandas(spark, sf001):
     expected = {}
     for county, g in pdf.groupby("county_fips", dropna=False):
         by_mi = dict(zip(g.mi, g.trips))
-        last12 = g[g.mi > end - 12].trips.sum()
-        prev12 = g[(g.mi <= end - 12) & (g.mi > end - 24)].trips.sum()
-        has_prev = ((g.mi <= end - 12) & (g.mi > end - 24)).any()
-        growth = last12 / prev12 if has_prev and prev12 != 0 else None
+        both = [m for m in range(end - 11, end + 1) if m in by_mi and m - 12 in by_mi]
+        before = sum(by_mi[m - 12] for m in both)
+        growth = sum(by_mi[m] for m in both) / before if before else None
         for h in range(1, 13):
             mi = end + h
             base = by_mi.get(mi - 12)
@@ -32,6 +31,8 @@ def test_forecast_matches_pandas(spark, sf001):
             value = None if base is None else base * (growth if growth is not None else 1.0)
             expected[(county, f"{mi // 12:04d}-{mi % 12 + 1:02d}-01")] = value
     assert set(got) == set(expected)
+    flat = [g for g in pdf.groupby("county_fips") if g[1].trips.nunique() == 1]
+    assert all(got[(county, f"{end // 12 + 1:04d}-01-01")] in (None, g.trips.iloc[0]) for county, g in flat)
     for key, value in expected.items():
         if value is None:
             assert got[key] is None
@@ -54,7 +55,8 @@ def test_clusters_assign_nearest_centre(spark, sf001):
 
 def test_classifier_scores_every_county(spark, sf001):
     scored = models.recovery_outcome_classifier(spark, sf001).toPandas()
-    assert scored.county_fips.is_unique
+    counties = mart.clean_trips_frame(spark, sf001).where("county_fips is not null").select("county_fips").distinct()
+    assert scored.county_fips.is_unique and len(scored) == counties.count()
     assert scored.probability.between(0, 1).all()
     assert ((scored.probability > 0.5) == (scored.prediction == 1.0)).all()
     test = scored[scored.split == "test"]

@@ -85,3 +85,26 @@ def test_alerts_follow_publication_order_not_arrival(spark):
     )
     got = [(r.old_trips, r.new_trips) for r in jobs.revision_alerts(versions).collect()]
     assert got == [(101.0, 104.0)]
+
+
+def test_replay_after_a_stop_while_partitions_are_replaced(spark, scratch_dir):
+    from travelpanel.streaming import merge
+
+    def rows(*values):
+        return spark.createDataFrame([(v, "2021-01") for v in values], "v int, month string")
+
+    def table():
+        return sorted(r["v"] for r in spark.read.parquet(path).collect())
+
+    path = f"{scratch_dir}/landed"
+    keep = lambda df: df.distinct()
+    merge.merge_partitions(spark, path, rows(1, 2), "month", keep, 0)
+    # The next batch stops after its rows are staged, with the old partition already gone.
+    staging = f"{path}/_staging/latest"
+    merge._stage(spark, path, rows(3), "month", keep, staging)
+    merge._mark(spark, f"{staging}/_complete-1")
+    merge.replace_partitions(rows(99), path, "month")
+    merge.merge_partitions(spark, path, rows(3), "month", keep, 1)
+    assert table() == [1, 2, 3]
+    merge.merge_partitions(spark, path, rows(3), "month", keep, 1)
+    assert table() == [1, 2, 3]

@@ -82,8 +82,8 @@ def as_date(d: str | Column) -> Column:
 
 
 def packed_code_year(code: str | Column) -> Column:
-    """Year held in the last four characters of a packed weather code."""
-    return F.right(F.trim(as_col(code)), F.lit(4)).cast("int")
+    """Year held in the last four characters of a packed weather code; NULL if they are no number."""
+    return F.right(F.trim(as_col(code)), F.lit(4)).try_cast("int")
 
 
 def packed_code_key(code: str | Column) -> Column:

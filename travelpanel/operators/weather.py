@@ -27,10 +27,19 @@ FIRST_KEPT_YEAR = 2019
 MONTHS = [f"{m:02d}" for m in range(1, 13)]
 
 # href of an anchor element; tag and attribute names case-insensitive.
-ANCHOR_HREF = r"(?i)<a\s(?:[^>]*?\s)?href\s*=\s*[\"']?([^\"'\s>]+)"
+# A value in quotes may hold white space; a bare one ends at it.
+ANCHOR_HREF = r"""(?i)<a\s(?:[^>]*?\s)?href\s*=\s*("[^"]*"|'[^']*'|[^"'\s>]+)"""
 HTML_COMMENT = r"(?s)<!--.*?-->"
 
 
+def link_text(value: Column) -> Column:
+    """An attribute value without its quotes and with the basic entities decoded."""
+    out = F.regexp_replace(value, r"^[\"']|[\"']$", "")
+    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")):
+        out = F.replace(out, F.lit(entity), F.lit(char))
+    return out
+
+
 def measure_files(
     index: DataFrame,
     include: str = MEASURE_FILE_PATTERN,
@@ -45,6 +54,7 @@ def measure_files(
     links = F.regexp_extract_all(
         F.regexp_replace("html", HTML_COMMENT, ""), F.lit(ANCHOR_HREF), 1
     )
+    links = F.transform(F.filter(links, lambda h: ~h.isin("''", '""')), link_text)
     kept = F.filter(links, lambda h: h.rlike(include) & ~h.contains(exclude))
     return index.select("url", F.posexplode(kept).alias("pos", "file_name")).select(
         (F.col("pos") + 1).cast("int").alias("position"),

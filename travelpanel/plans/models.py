@@ -138,25 +138,34 @@ def recovery_outcome_classifier(spark: SparkSession, raw_dir: str, threshold: fl
     The label is 1 when the county's April to June 2022 recovery reached
     ``threshold``; features are metro status, Democratic share, median age,
     the 2022-01-01 vaccination rate and the 2021 mean temperature. Counties
-    are split into training and test sets by a hash of their key; every
-    county gets a probability and a prediction.
+    are split into training and test sets by a hash of their key. Every
+    county gets a probability and a prediction: a missing feature takes the
+    mean, with a flag that it was missing. Counties without a recovery value
+    are scored but not learnt from.
     """
     y = county_recovery(spark, raw_dir, "2022-04-01", "2022-06-30", "recovery")
     features = ["metro", "dem", "age", "vax", "temp"]
     data = materialize(
-        y.join(county_features(spark, raw_dir, "2022-01-01", "2021"), "county_fips")
-        .dropna()
+        clean_trips_frame(spark, raw_dir).select("county_fips").where("county_fips is not null").distinct()
+        .join(y, "county_fips", "left")
+        .join(county_features(spark, raw_dir, "2022-01-01", "2021"), "county_fips", "left")
         .withColumn("label", (F.col("recovery") >= threshold).cast("double"))
         .withColumn("split", split_of("county_fips"))
     )
+    means = data.agg(*[F.avg(c).alias(c) for c in features]).first()
+    data = data.select(
+        "*", *[F.coalesce(c, F.lit(means[c] or 0.0)).alias(f"{c}_filled") for c in features],
+        *[F.col(c).isNull().cast("double").alias(f"{c}_missing") for c in features],
+    )
+    inputs = [f"{c}_{kind}" for c in features for kind in ("filled", "missing")]
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=features, outputCol="raw_features"),
+            VectorAssembler(inputCols=inputs, outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True),
             LogisticRegression(maxIter=100, regParam=0.01),
         ]
     )
-    model = pipeline.fit(data.where(F.col("split") == "train"))
+    model = pipeline.fit(data.where((F.col("split") == "train") & F.col("label").isNotNull()))
     scored = model.transform(data)
     return scored.select(
         "county_fips",
@@ -187,27 +196,31 @@ def trajectory_vectors(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("months_used"),
         *[F.max(F.when(idx == m, F.col("ratio"))).alias(f"m{m}") for m in range(48)],
     )
-    shaped = per_county.where(F.col("mean_ratio") > 0).select(
+    level = F.when(F.col("mean_ratio") > 0, F.col("mean_ratio")).otherwise(1.0)
+    shaped = per_county.select(
         "county_fips",
         "months_used",
-        *[(F.coalesce(F.col(f"m{m}"), F.col("mean_ratio")) / F.col("mean_ratio")).alias(f"m{m}") for m in range(48)],
+        "mean_ratio",
+        *[(F.coalesce(F.col(f"m{m}"), F.col("mean_ratio")) / level).alias(f"m{m}") for m in range(48)],
     )
     return VectorAssembler(inputCols=[f"m{m}" for m in range(48)], outputCol="features").transform(
         shaped
-    ).select("county_fips", "months_used", "features")
+    ).select("county_fips", "months_used", "mean_ratio", "features")
 
 
 def county_trajectory_clusters(
     spark: SparkSession, raw_dir: str, k: int = 4, seed: int = 11
 ) -> DataFrame:
-    """K-means clusters of counties by the shape of their 2020-2023 recovery."""
+    """K-means clusters of counties by the shape of their 2020-2023 recovery.
+
+    A county whose ratios are all 0 has no shape and a NULL cluster.
+    """
     vectors = materialize(trajectory_vectors(spark, raw_dir))
-    n = vectors.count()
-    clusters = max(1, min(k, n))
-    model = KMeans(k=clusters, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
-    return model.transform(vectors).select(
-        "county_fips", F.col("cluster").cast("int").alias("cluster"), F.col("months_used").cast("int")
-    )
+    shaped = vectors.where(F.col("mean_ratio") > 0)
+    columns = ["county_fips", "cluster", F.col("months_used").cast("int")]
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(shaped)
+    flat = vectors.where(~(F.col("mean_ratio") > 0)).withColumn("cluster", F.lit(None).cast("int"))
+    return model.transform(shaped).select(*columns).union(flat.select(*columns))
 
 
 # ---------------------------------------------------------------- forecasting
@@ -218,7 +231,8 @@ def trips_forecast(spark: SparkSession, raw_dir: str, horizon: int = 12) -> Data
 
     A month's forecast is the county's trips in the same month one year
     earlier (two when that is beyond the data too, scaled once more), scaled
-    by the growth of its latest 12 months over the 12 before. The data end is
+    by the growth of its latest 12 months over the 12 before, summed over the
+    months of the year that both have. The data end is
     the last month present in the landed trips. One aggregation per county
     carries its last 24 months as columns, and the forecasts are computed
     from them, so the history is shuffled once and never joined back.
@@ -232,11 +246,15 @@ def trips_forecast(spark: SparkSession, raw_dir: str, horizon: int = 12) -> Data
         return spark.createDataFrame([], "county_fips string, date string, forecast double, growth double")
     back = F.lit(last) - F.col("mi")
     per_county = rows.groupBy("county_fips").agg(
-        ratio_of_sums(
-            F.when(back < 12, F.col("trips")), F.when((back >= 12) & (back < 24), F.col("trips"))
-        ).alias("growth"),
         *[F.max(F.when(back == k, F.col("trips"))).alias(f"v{k}") for k in range(24)],
     )
+
+    def shared_sum(first: int) -> Column:
+        pairs = [(F.col(f"v{k}").isNotNull() & F.col(f"v{k + 12}").isNotNull(), F.col(f"v{k + first}")) for k in range(12)]
+        return sum((F.when(both, value).otherwise(0.0) for both, value in pairs), F.lit(0.0))
+
+    growth = F.when(shared_sum(12) > 0, shared_sum(0) / shared_sum(12))
+    per_county = per_county.withColumn("growth", growth)
     g = F.coalesce(F.col("growth"), F.lit(1.0))
     steps = []
     for h in range(1, horizon + 1):

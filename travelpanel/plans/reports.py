@@ -585,25 +585,19 @@ def county_recovery_persistence(spark: SparkSession, raw_dir: str, min_pairs: in
     """Per county, the correlation of its recovery ratio with the previous calendar month's.
 
     High values mark steady recoveries, low ones erratic series. Pairs need
-    both months present with a ratio; counties with fewer than ``min_pairs``
-    pairs are left out, and zero variance on either side gives NULL.
+    both months present with a ratio. Every county has a row; fewer than
+    ``min_pairs`` pairs, or zero variance on either side, give NULL.
     """
-    rows = baseline_rows(spark, raw_dir).where(F.col("ratio").isNotNull())
+    rows = baseline_rows(spark, raw_dir)
     w = Window.partitionBy("county_fips").orderBy(seasonal.month_index("date")).rangeBetween(-1, -1)
-    pairs = rows.select("county_fips", "ratio", F.max("ratio").over(w).alias("prev")).where(
-        F.col("prev").isNotNull()
-    )
-    out = pairs.groupBy("county_fips").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.corr("ratio", "prev").alias("_r"),
-        F.var_pop("ratio").alias("_vx"),
-        F.var_pop("prev").alias("_vy"),
+    both = rows.select("county_fips", "ratio", F.max("ratio").over(w).alias("prev")).select(
+        "county_fips", F.when(F.col("prev").isNotNull(), F.col("ratio")).alias("x"), F.when(F.col("ratio").isNotNull(), F.col("prev")).alias("y")
     )
-    return out.where(F.col("pairs") >= min_pairs).select(
-        "county_fips",
-        "pairs",
-        F.when((F.col("_vx") > 0) & (F.col("_vy") > 0), F.col("_r")).alias("persistence"),
+    out = both.groupBy("county_fips").agg(
+        F.count("x").alias("pairs"), F.corr("x", "y").alias("_r"), F.var_pop("x").alias("_vx"), F.var_pop("y").alias("_vy")
     )
+    enough = (F.col("pairs") >= min_pairs) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
+    return out.select("county_fips", "pairs", F.when(enough, F.col("_r")).alias("persistence"))
 
 
 def recovery_by_completeness(spark: SparkSession, raw_dir: str, width: float = 10) -> DataFrame:

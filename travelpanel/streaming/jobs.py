@@ -310,7 +310,7 @@ def is_timely(days: int = TIMELY_DAYS) -> Column:
     start = F.make_timestamp(
         F.year(day), F.month(day), F.dayofmonth(day), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
     )
-    return F.col("published_at") <= start + F.make_interval(days=F.lit(days))
+    return F.col("published_at") <= start + F.make_dt_interval(hours=F.lit(24 * days))
 
 
 def _refresh_timely_totals(batch: DataFrame, batch_id: int, storage: str) -> None:

@@ -45,22 +45,51 @@ def merge_partitions(
     stored and incoming rows of the touched partitions into the rows to keep.
     The touched partitions are found by a semi-join on the partition column,
     which Spark turns into partition pruning of the stored table.
+
+    A stop while partitions are being replaced can leave some of them missing.
+    The merged rows are therefore marked as complete before, and as published
+    after it; a replayed batch whose rows are complete but unpublished is
+    published from them, without reading the table.
     """
+    staging = f"{table_path}/_staging/latest"
+    complete, published = f"{staging}/_complete-{batch_id}", f"{staging}/_published"
+    if not _exists(spark, complete) or _exists(spark, published):
+        _stage(spark, table_path, incoming, partition_col, resolve, staging)
+        _mark(spark, complete)
+    replace_partitions(spark.read.schema(incoming.schema).parquet(staging), table_path, partition_col)
+    _mark(spark, published)
+
+
+def _file(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, target = _file(spark, path)
+    return fs.exists(target)
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    fs, target = _file(spark, path)
+    fs.create(target, True).close()
+
+
+def _stage(
+    spark: SparkSession,
+    table_path: str,
+    incoming: DataFrame,
+    partition_col: str,
+    resolve: Callable[[DataFrame], DataFrame],
+    staging: str,
+) -> None:
+    """Write the merged rows of the touched partitions, in place of the last batch's."""
     schema = incoming.schema
     stored = read_or_empty(spark, table_path, schema)
     touched = incoming.select(partition_col).distinct()
     current = stored.join(touched, partition_col, "left_semi")
     merged = resolve(current.unionByName(incoming))
-    staging = f"{table_path}/_staging/batch={batch_id}"
     merged.write.mode("overwrite").parquet(staging)
-    (
-        spark.read.schema(schema)
-        .parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(table_path)
-    )
 
 
 def replace_partitions(
