@@ -32,4 +32,5 @@ idx AS (
     SELECT county_fips, count(*) AS pairs, corr(ratio, prev) AS r, var_pop(ratio) AS vx, var_pop(prev) AS vy
     FROM pairs GROUP BY county_fips
 )
-SELECT county_fips, pairs, CASE WHEN vx > 0 AND vy > 0 THEN r END AS persistence FROM agg WHERE pairs >= 3
+SELECT c.county_fips, coalesce(pairs, 0) AS pairs, CASE WHEN pairs >= 3 AND vx > 0 AND vy > 0 THEN r END AS persistence
+FROM (SELECT DISTINCT county_fips FROM clean) c LEFT JOIN agg ON agg.county_fips IS NOT DISTINCT FROM c.county_fips
