@@ -251,7 +251,7 @@ def _mapped(path: str) -> np.ndarray:
 class Encoder:
     """Encodes whole texts; keeps the ids of up to ``words`` recent words."""
 
-    def __init__(self, merges: Merges, lexicon: Lexicon, words: int = 600_000):
+    def __init__(self, merges: Merges, lexicon: Lexicon, words: int = 300_000):
         self.merges, self.lexicon, self.limit = merges, lexicon, words
         self.recent = _Recent(self._word)
 

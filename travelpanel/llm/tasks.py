@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import uuid
 from collections.abc import Callable, Iterator
@@ -25,6 +26,7 @@ def map_batches(df: DataFrame, start: Callable[[], Callable[..., dict]], schema:
     assert isinstance(fields, StructType)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.collect()  # frees the caches of this worker's last task, which may refer to each other
         arrow = to_arrow_schema(fields)
         process = start()
         for batch in batches:
@@ -45,6 +47,7 @@ def filter_batches(df: DataFrame, column: str, start: Callable[[], Callable[[lis
     at = df.columns.index(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.collect()  # as above
         keep = start()
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
