@@ -76,17 +76,25 @@ def read_partitioned(spark: SparkSession, path: str, mart_schema: T.StructType)
     return spark.read.schema(schema).parquet(path)
 
 
+def written_partitions(stored: DataFrame, mart: DataFrame) -> DataFrame:
+    """The stored rows of the partitions that ``mart`` has rows for."""
+    own = mart.select(F.substring("date", 1, 4).alias("_year"), F.col("state_code").alias("_state")).distinct()
+    same = (F.col("year") == F.col("_year")) & F.col("state_code").eqNullSafe(F.col("_state"))
+    return stored.join(own, same, "left_semi")
+
+
 def mart_partitioned_write(
     spark: SparkSession, raw_dir: str, storage: str | None = None
 ) -> DataFrame:
     """Store the recovery mart partitioned by year and state; report rows per partition.
 
     The comparisons are computed over all years before rows are split into
-    partitions, so a reader of one year sees the same lag values.
+    partitions, so a reader of one year sees the same lag values. Partitions
+    that an earlier delivery left and this one lacks are not reported.
     """
     root = storage or job_storage(spark, raw_dir, "mart_partitioned_write")
     mart = mart_plans.recovery_mart(spark, raw_dir, root)
     target = f"{root}/mart/recovery_by_year_state"
     store_partitioned(mart, target)
-    stored = read_partitioned(spark, target, mart.schema)
+    stored = written_partitions(read_partitioned(spark, target, mart.schema), mart)
     return stored.groupBy("year", "state_code").agg(F.count(F.lit(1)).alias("rows"))

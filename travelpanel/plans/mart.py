@@ -8,7 +8,7 @@ take ``(spark, raw_dir)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from travelpanel.functions.columns import date_key, safe_ratio, share_of_total
@@ -16,6 +16,7 @@ from travelpanel.operators import dimensions as dims
 from travelpanel.operators import seasonal
 from travelpanel.operators import trips as trip_ops
 from travelpanel.operators import vaccination as vax_ops
+from travelpanel.operators.versions import latest_per_key
 from travelpanel.plans import loads
 from travelpanel.session import job_storage
 from travelpanel.sources.raw import overwrite_table, read_raw
@@ -221,3 +222,58 @@ def recovery_mart(spark: SparkSession, raw_dir: str, storage: str | None = None)
     mart = build_mart(**mart_inputs(spark, raw_dir, root))
     overwrite_table(mart, f"{root}/mart/recovery")
     return spark.read.parquet(f"{root}/mart/recovery")
+
+
+def one_row_per_key(inputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Mart inputs with at most one row to join to each trips row.
+
+    Of tied election winners the alphabetically first stays.
+    """
+    first = Window.partitionBy("county_fips").orderBy(F.col("top_party").asc_nulls_last(), "state")
+    placed = inputs["vaccination"].where(F.col("fips") != vax_ops.UNPLACED)
+    return inputs | {
+        "elections": inputs["elections"].withColumn("_n", F.row_number().over(first)).where("_n = 1").drop("_n"),
+        "census": latest_per_key(inputs["census"], ["fips"], "AGE18PLUS_TOT"),
+        "urban": latest_per_key(inputs["urban"], ["county_fips"], "ruca"),
+        "vaccination": latest_per_key(placed, ["fips", date_key("date")]),
+    }
+
+
+def county_month_mart(spark: SparkSession, raw_dir: str, storage: str | None = None) -> DataFrame:
+    """The recovery mart with exactly one row per county and month, so that it can be summed.
+
+    Replaces ``mart/county_month`` whole and returns the stored table.
+    """
+    root = storage or job_storage(spark, raw_dir, "county_month_mart")
+    overwrite_table(build_mart(**one_row_per_key(mart_inputs(spark, raw_dir, root))), f"{root}/mart/county_month")
+    return spark.read.parquet(f"{root}/mart/county_month")
+
+
+def quarterly(mart: DataFrame) -> DataFrame:
+    """County-quarters of a mart with one row per county and month.
+
+    Trips are summed, rates and weather averaged over the months that have
+    them; ``months`` counts those with trips. Labels are the latest month's.
+    """
+    first_month = F.floor((F.substring("date", 6, 2).cast("int") - 1) / 3) * 3 + 1
+    quarter = F.concat(F.substring("date", 1, 4), F.lit("-"), F.lpad(first_month.cast("string"), 2, "0"), F.lit("-01"))
+    labels = ["state_code", "county", "ruca", "top_party"]
+    trips = [c for c in MART_COLUMNS if c.startswith("trips") and "2yr" not in c]
+    rates = ["series_complete_pop_pct", "series_complete_18pluspop_pct", "series_complete_65pluspop_pct"]
+    rolled = mart.groupBy("county_fips", quarter.alias("quarter")).agg(
+        F.max(F.struct("date", *labels)).alias("_last"),
+        F.count("trips").cast("int").alias("months"),
+        *[F.sum(c).alias(c) for c in trips],
+        *[F.avg(vax_ops.rate(c)).alias(c) for c in rates],
+        *[F.avg(c).alias(c) for c in WEATHER_MEASURES],
+    )
+    return rolled.select(
+        "county_fips", "quarter", *[f"_last.{c}" for c in labels], "months", *trips, *rates, *WEATHER_MEASURES
+    )
+
+
+def mart_quarterly_rollup(spark: SparkSession, raw_dir: str, storage: str | None = None) -> DataFrame:
+    """Build the county-month mart and store its quarters, replacing ``mart/quarterly`` whole."""
+    root = storage or job_storage(spark, raw_dir, "mart_quarterly_rollup")
+    overwrite_table(quarterly(county_month_mart(spark, raw_dir, root)), f"{root}/mart/quarterly")
+    return spark.read.parquet(f"{root}/mart/quarterly")

@@ -23,7 +23,7 @@ from travelpanel.functions.columns import (
 )
 from travelpanel.operators import dimensions as dims
 from travelpanel.operators import seasonal
-from travelpanel.operators.recovery import recovery
+from travelpanel.operators.recovery import recovery, recovery_rows
 from travelpanel.operators.vaccination import current_vaccination_columns, is_month_start, rate
 from travelpanel.plans import loads
 from travelpanel.plans.mart import clean_trips_frame, landed_trips_frame
@@ -614,3 +614,50 @@ def recovery_by_completeness(spark: SparkSession, raw_dir: str, width: float = 1
     )
     rows = baseline_rows(spark, raw_dir).join(vax, ["county_fips", "date"], "left")
     return recovery(rows, ["band"]).select("date", "band", "recovery", "counties")
+
+
+def nearest_counterparts(counties: DataFrame) -> DataFrame:
+    """Each DEMOCRAT county with the REPUBLICAN county of its class nearest in population.
+
+    ``counties`` has ``county_fips``, ``ruca``, ``population``, ``recovery`` and
+    ``top_party``. Of equally near counties the one with the smallest key is
+    taken; without any, the match is NULL. The nearest below and above come
+    from two running windows over the counties of a class, not from pairs.
+    """
+    own = F.when(F.col("top_party") == "REPUBLICAN", F.struct("county_fips", "population", "recovery"))
+    same_size = counties.withColumn("_own", F.min(own).over(Window.partitionBy("ruca", "population")))
+
+    def last_seen(order: Column) -> Column:
+        return F.last("_own", ignorenulls=True).over(Window.partitionBy("ruca").orderBy(order))
+
+    size = F.col("population")
+    near = same_size.select("*", last_seen(size.asc()).alias("_lo"), last_seen(size.desc()).alias("_hi"))
+    below, above = size - F.col("_lo.population"), F.col("_hi.population") - size
+    take_low = F.col("_hi").isNull() | (below < above) | ((below == above) & (F.col("_lo.county_fips") < F.col("_hi.county_fips")))
+    matched = near.where("top_party = 'DEMOCRAT'").withColumn("_m", F.when(take_low, F.col("_lo")).otherwise(F.col("_hi")))
+    return matched.select(
+        "county_fips",
+        "ruca",
+        "population",
+        "recovery",
+        F.col("_m.county_fips").alias("match_fips"),
+        F.col("_m.population").alias("match_population"),
+        F.col("_m.recovery").alias("match_recovery"),
+        (F.col("recovery") - F.col("_m.recovery")).alias("difference"),
+    )
+
+
+def matched_party_comparison(spark: SparkSession, raw_dir: str, year: int = 2021) -> DataFrame:
+    """Recovery of each Democratic-won county beside a Republican-won one of like size and metro status."""
+    rows = recovery_rows(baseline_rows(spark, raw_dir)).where(F.substring("date", 1, 4) == str(year))
+    population = dims.latest_census_rows(read_raw(spark, raw_dir, "census_estimates")).select(
+        "county_fips", F.col("POPESTIMATE").alias("population")
+    )
+    counties = (
+        rows.groupBy("county_fips")
+        .agg(ratio_of_sums(F.col("trips"), F.col("baseline")).alias("recovery"))
+        .join(county_party(spark, raw_dir), "county_fips")
+        .join(county_ruca(spark, raw_dir), "county_fips")
+        .join(population, "county_fips")
+    )
+    return nearest_counterparts(counties.dropna(subset=["recovery", "ruca", "population"]))

@@ -132,3 +132,43 @@ def booster_uptake_by_party(spark: SparkSession, raw_dir: str) -> DataFrame:
         (F.sum("_boost") / F.sum("_yes")).alias("boosters_per_series"),
         F.count(F.lit(1)).alias("counties"),
     )
+
+
+def allocate_unplaced(landed: DataFrame) -> DataFrame:
+    """County vaccinations with the county's part of those its state could not place.
+
+    A state's unplaced vaccinations of a day are spread over its counties that
+    report that day, in proportion to their population. The parts are
+    fractions and add up to the unplaced total.
+    """
+    rows = landed.select(
+        "fips",
+        date_key("date").alias("date"),
+        "recip_state",
+        whole_number("series_complete_yes").alias("series_complete_yes"),
+        whole_number("census2019").alias("_people"),
+    )
+    placed = F.col("fips") != UNPLACED
+    reporting = placed & F.col("series_complete_yes").isNotNull() & (F.col("_people") > 0)
+    totals = rows.groupBy("recip_state", "date").agg(
+        F.coalesce(F.sum(F.when(~placed, F.col("series_complete_yes"))), F.lit(0)).alias("_unplaced"),
+        F.sum(F.when(reporting, F.col("_people"))).alias("_all_people"),
+    )
+    done, people = F.col("series_complete_yes"), F.col("_people")
+    allocated = F.col("_unplaced") * people / F.col("_all_people")
+    return rows.where(reporting).join(totals, ["recip_state", "date"]).select(
+        "fips",
+        "date",
+        "recip_state",
+        "series_complete_yes",
+        allocated.alias("allocated"),
+        (100 * done / people).alias("rate"),
+        (100 * (done + allocated) / people).alias("adjusted_rate"),
+    )
+
+
+def vaccination_unplaced_allocation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Completed-vaccination rates per county and month start, unplaced vaccinations included."""
+    raw = read_raw(spark, raw_dir, "vaccination_records").where(vax_ops.is_month_start("date"))
+    columns = ["fips", "date", "recip_state", "series_complete_yes", "census2019"]
+    return allocate_unplaced(vax_ops.current_vaccination_columns(raw, columns))

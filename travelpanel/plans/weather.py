@@ -42,22 +42,22 @@ def county_file_lines(
     spark: SparkSession, raw_dir: str, measure: str | None = None, first_year: int | None = None
 ) -> DataFrame:
     """Parsed, de-duplicated lines of county files (not normals), optionally of one
-    measure and from ``first_year`` on (filtered before the full parse)."""
+    measure and from ``first_year`` on (filtered before the full parse). Lines
+    without 13 fields or without a year in their code are skipped."""
     pattern = f"{measure}cy-" if measure else "cy-"
     lines = read_raw(spark, raw_dir, "climate_lines").where(
         F.col("file_name").contains(pattern) & ~F.col("file_name").contains(weather_ops.NORMALS_MARKER)
     )
     if first_year is not None:
         lines = lines.where(weather_ops.code_year() >= first_year)
-    return weather_ops.parse_lines(lines.dropDuplicates(["file_name", "line"]))
+    parsed = weather_ops.parse_lines(lines.dropDuplicates(["file_name", "line"]))
+    return parsed.where((F.col("n_fields") == 13) & F.col("year").isNotNull())
 
 
 def weather_anomaly(spark: SparkSession, raw_dir: str, first_year: int = 2019) -> DataFrame:
     """Monthly mean temperature since 2019 against the county's 1991-2020 normal for the month."""
     lo, hi = NORMAL_YEARS
-    parsed = county_file_lines(spark, raw_dir, "tmpc", min(lo, first_year)).where(
-        F.col("problem").isNull()
-    )
+    parsed = county_file_lines(spark, raw_dir, "tmpc", min(lo, first_year))
     rows = weather_ops.monthly_rows(parsed, "tmpc").where(~is_sentinel("tmpc"))
     rows = rows.withColumn("month", F.substring("date", 6, 2))
     w = Window.partitionBy("fips", "month")
@@ -82,7 +82,7 @@ def weather_state_annual(spark: SparkSession, raw_dir: str) -> DataFrame:
     """
     parsed = county_file_lines(spark, raw_dir).where(
         F.col("file_name").contains("hddccy-") | F.col("file_name").contains("cddccy-")
-    ).where(F.col("n_fields") == 13)
+    )
     total, count = _line_sum()
     lines = parsed.select(
         F.substring("fips", 1, 2).alias("state"),
@@ -103,7 +103,7 @@ def weather_state_annual(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def weather_sentinel_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Missing-value sentinels per county weather file and year."""
-    parsed = county_file_lines(spark, raw_dir).where(F.col("n_fields") == 13)
+    parsed = county_file_lines(spark, raw_dir)
     per_line = parsed.select(
         "file_name",
         "year",
@@ -127,7 +127,7 @@ def weather_normals_check(spark: SparkSession, raw_dir: str) -> DataFrame:
     norm_measure = F.regexp_extract("file_name", r"climdiv-norm-(.*)cy-", 1)
     parsed = weather_ops.parse_lines(
         lines.where(F.col("file_name").contains("cy-")).dropDuplicates(["file_name", "line"])
-    ).where(F.col("n_fields") == 13)
+    ).where((F.col("n_fields") == 13) & F.col("year").isNotNull())
     labelled = parsed.select(
         "fips",
         "year",

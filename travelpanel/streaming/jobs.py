@@ -32,7 +32,8 @@ from travelpanel.streaming.merge import (
     merge_partitions,
     month_of_date,
     read_or_empty,
-    replace_partitions,
+    read_rows,
+    replace_touched,
 )
 
 Handler = Callable[[DataFrame, int], None]
@@ -42,14 +43,16 @@ REVISION_ALERT_SHARE = 0.02
 
 
 def file_stream(
-    spark: SparkSession, source: str, schema: T.StructType, max_files: int = 1
+    spark: SparkSession, source: str, schema: T.StructType, max_files: int | None = None
 ) -> DataFrame:
-    """A stream over the Parquet files of a landing folder (a glob is allowed)."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(source)
-    )
+    """A stream over the Parquet files of a landing folder (a glob is allowed).
+
+    A micro-batch takes all waiting files, or ``max_files`` at most.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(source)
 
 
 def _cached(handler: Handler) -> Handler:
@@ -105,16 +108,24 @@ def _merge_trips(batch: DataFrame, batch_id: int, storage: str) -> DataFrame:
     return incoming
 
 
-def landed_trip_stream_table(spark: SparkSession, storage: str) -> DataFrame:
-    """The landed trips kept current by the trip stream, in the load job's columns."""
+def landed_trip_stream_table(
+    spark: SparkSession, storage: str, months_of_year: Sequence[str] | None = None
+) -> DataFrame:
+    """The landed trips kept current by the trip stream, in the load job's columns.
+
+    With ``months_of_year`` (such as ``03``) only their partitions are read.
+    """
     path = trip_tables(storage)["landed"]
     schema = T.StructType(
         [f for f in TRIP_RECORDS.fields if f.name != "level"] + [T.StructField("month", T.StringType())]
     )
-    return read_or_empty(spark, path, schema).select(*trip_ops.LANDED_TRIP_COLUMNS)
+    landed = read_or_empty(spark, path, schema)
+    if months_of_year is not None:
+        landed = landed.where(F.substring("month", 6, 2).isin(list(months_of_year)))
+    return landed.select(*trip_ops.LANDED_TRIP_COLUMNS)
 
 
-def land_trip_stream(spark: SparkSession, source: str, storage: str, max_files: int = 1) -> DataFrame:
+def land_trip_stream(spark: SparkSession, source: str, storage: str, max_files: int | None = None) -> DataFrame:
     """Land travel records as they arrive: current version per county and month.
 
     Malformed records go to ``quarantine/trip_records/batch=<id>``. A late
@@ -146,17 +157,17 @@ def _refresh_recovery(batch: DataFrame, batch_id: int, storage: str) -> None:
     spark = batch.sparkSession
     incoming = _merge_trips(batch, batch_id, storage)
     touched = incoming.select(F.substring("date", 6, 2).alias("moy")).distinct()
-    landed = landed_trip_stream_table(spark, storage).withColumn("moy", F.substring("date", 6, 2))
-    scope = landed.join(touched, "moy", "left_semi")
+    scope = landed_trip_stream_table(spark, storage, [r["moy"] for r in touched.collect()])  # twelve at most
     per_date = recovery(baseline_ratio(trip_ops.clean_trips(scope)))
-    replace_partitions(
+    replace_touched(
         per_date.withColumn("moy", F.substring("date", 6, 2)),
+        touched,
         recovery_tables(storage)["recovery"],
         "moy",
     )
 
 
-def recovery_stream_monthly(spark: SparkSession, source: str, storage: str, max_files: int = 1) -> DataFrame:
+def recovery_stream_monthly(spark: SparkSession, source: str, storage: str, max_files: int | None = None) -> DataFrame:
     """Keep monthly national travel recovery current as records and revisions arrive."""
     stream = file_stream(spark, source, TRIP_RECORDS, max_files)
     run_until_caught_up(
@@ -172,7 +183,7 @@ def recovery_stream_monthly(spark: SparkSession, source: str, storage: str, max_
             T.StructField("moy", T.StringType()),
         ]
     )
-    return read_or_empty(spark, recovery_tables(storage)["recovery"], schema).drop("moy")
+    return read_rows(spark, recovery_tables(storage)["recovery"], schema).drop("moy")
 
 
 def alert_tables(storage: str) -> dict[str, str]:
@@ -236,10 +247,10 @@ def _refresh_alerts(batch: DataFrame, batch_id: int, storage: str) -> None:
     )
     touched = versions.select("month").distinct()
     stored = read_or_empty(spark, paths["versions"], VERSION_SCHEMA).join(touched, "month", "left_semi")
-    replace_partitions(revision_alerts(stored), paths["alerts"], "month")
+    replace_touched(revision_alerts(stored), touched, paths["alerts"], "month")
 
 
-def trip_revision_alerts(spark: SparkSession, source: str, storage: str, max_files: int = 1) -> DataFrame:
+def trip_revision_alerts(spark: SparkSession, source: str, storage: str, max_files: int | None = None) -> DataFrame:
     """Alerts for republished travel records that move a county-month's trips by over 2%.
 
     Versions are kept per county-month; after each batch the alerts of the
@@ -263,7 +274,7 @@ def trip_revision_alerts(spark: SparkSession, source: str, storage: str, max_fil
             T.StructField("month", T.StringType()),
         ]
     )
-    return read_or_empty(spark, alert_tables(storage)["alerts"], schema).drop("month")
+    return read_rows(spark, alert_tables(storage)["alerts"], schema).drop("month")
 
 
 # ---------------------------------------------------------------- vaccination records
@@ -292,7 +303,7 @@ def _merge_vaccination(batch: DataFrame, batch_id: int, storage: str) -> None:
     )
 
 
-def vaccination_stream_upsert(spark: SparkSession, source: str, storage: str, max_files: int = 1) -> DataFrame:
+def vaccination_stream_upsert(spark: SparkSession, source: str, storage: str, max_files: int | None = None) -> DataFrame:
     """Land first-of-month vaccination records as they arrive, upserting by day and county."""
     stream = file_stream(spark, source, VACCINATION_RECORDS, max_files)
     run_until_caught_up(
@@ -318,7 +329,7 @@ def _refresh_timely_totals(batch: DataFrame, batch_id: int, storage: str) -> Non
     paths = vaccination_tables(storage)
     tagged = batch.withColumn("month", month_of_date("date")).withColumn("_timely", is_timely())
     late = tagged.where(~F.col("_timely")).drop("_timely")
-    late.write.mode("overwrite").parquet(f"{paths['late']}/batch={batch_id}")
+    late.write.mode("overwrite").partitionBy("month").parquet(f"{paths['late']}/batch={batch_id}")
     timely = tagged.where(F.col("_timely")).drop("_timely")
     merge_partitions(spark, paths["timely"], timely, "month", vax_ops.current_vaccination, batch_id)
     touched = tagged.select("month").distinct()
@@ -343,11 +354,11 @@ def _refresh_timely_totals(batch: DataFrame, batch_id: int, storage: str) -> Non
             F.substring("date", 1, 7).alias("month"),
         )
     )
-    replace_partitions(totals, paths["totals"], "month")
+    replace_touched(totals, touched, paths["totals"], "month")
 
 
 def vaccination_timely_state_totals(
-    spark: SparkSession, source: str, storage: str, max_files: int = 1
+    spark: SparkSession, source: str, storage: str, max_files: int | None = None
 ) -> DataFrame:
     """Daily state totals from records published within two weeks of their date.
 
@@ -371,7 +382,7 @@ def vaccination_timely_state_totals(
             T.StructField("month", T.StringType()),
         ]
     )
-    return read_or_empty(spark, paths["totals"], schema).drop("month")
+    return read_rows(spark, paths["totals"], schema).drop("month")
 
 
 # ---------------------------------------------------------------- weather files
@@ -423,7 +434,7 @@ def climate_file_stream_landing(
     source: str,
     storage: str,
     files: Sequence[tuple[str, str]],
-    max_files: int = 1,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Keep the wide county-month weather table current as weather files arrive.
 

@@ -104,6 +104,19 @@ def replace_partitions(
     )
 
 
+def replace_touched(df: DataFrame, touched: DataFrame, table_path: str, partition_col: str) -> None:
+    """Overwrite the partitions named by ``touched``, also those that ``df`` has no rows for.
+
+    Such a partition gets one row of NULLs in place of its old rows; ``read_rows`` leaves it out.
+    """
+    replace_partitions(touched.join(df, partition_col, "left").select(*df.columns), table_path, partition_col)
+
+
+def read_rows(spark: SparkSession, path: str, schema: T.StructType, required: str = "date") -> DataFrame:
+    """The rows of a table written by ``replace_touched``; ``required`` is never NULL in them."""
+    return read_or_empty(spark, path, schema).where(F.col(required).isNotNull())
+
+
 def month_of_date(date_col: str = "date") -> Column:
     """Partition value ``yyyy-MM`` of a ``yyyy-MM-dd...`` date text."""
     return F.substring(F.col(date_col), 1, 7)
