@@ -1,7 +1,8 @@
-"""An interpolated modified Kneser-Ney word bigram model, counted in Spark.
+"""An interpolated modified Kneser-Ney word trigram model, counted in Spark.
 
 The vocabulary is a sorted array of word hashes; a word's place in it is its number, and
-pairs of numbers make up the sorted array of bigrams. Tasks write the arrays in
+pairs of numbers make up the sorted array of bigrams. Each bigram has a stretch of the
+words seen before it, in order, which makes up the trigrams. Tasks write the arrays in
 pieces to the shared folder, and workers memory-map them to score texts.
 """
 
@@ -13,7 +14,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from travelpanel.llm.tasks import map_batches, shared_folder
@@ -56,6 +57,36 @@ class Sorted:
         return places, counts
 
 
+class Trigrams(Sorted):
+    """Sorted bigrams, and the words before each with the counts of these trigrams."""
+
+    def __init__(self, folder: str):
+        super().__init__(folder)
+        names = sorted(n for n in os.listdir(folder) if n.endswith(".keys.npy"))
+        self.pieces = [int(n.split(".")[0]) for n in names]
+        self.ends, self.before, self.times = (
+            [np.load(f"{folder}/{n.replace('.keys', kind)}", mmap_mode="r") for n in names] for kind in (".ends", ".before", ".times")
+        )
+
+    def find_before(self, places: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """How often each word stands before the bigram at each place; places are in order."""
+        out = np.zeros(len(places), np.int64)
+        cuts = np.searchsorted(places, self.starts).tolist()
+        for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+            if a < b:
+                at, before = places[a:b] - self.starts[k], self.before[k]
+                high = self.ends[k][at].astype(np.int64)
+                low, last = np.where(at > 0, self.ends[k][at - 1], 0).astype(np.int64), high.copy()
+                while (pending := np.flatnonzero(low < high)).size:
+                    middle = (low[pending] + high[pending]) // 2
+                    less = before[middle] < words[a:b][pending]
+                    low[pending[less]] = middle[less] + 1
+                    high[pending[~less]] = middle[~less]
+                found = np.minimum(low, len(before) - 1)
+                out[a:b] = np.where((low < last) & (before[found] == words[a:b]), self.times[k][found], 0)
+        return out
+
+
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, with the sums of their counts."""
     order = np.argsort(keys, kind="stable")
@@ -83,6 +114,69 @@ def _counted(texts: Iterator[pa.RecordBatch], keys_of, piece_of) -> Iterator[pa.
     yield out(held)
 
 
+def _save(folder: str, piece: int, **arrays: np.ndarray) -> None:
+    """Write a piece's arrays, each whole or not at all."""
+    for name, array in arrays.items():
+        path = f"{folder}/{piece:08d}.{name}.npy"
+        with open(part := f"{path}.{os.getpid()}", "wb") as f:
+            np.save(f, array)
+        os.replace(part, path)
+
+
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    """The same counts in as few bytes as the largest needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
+
+def _squeezed(x: np.ndarray) -> bytes:
+    """An array with its bytes of like weight side by side, compressed; 64-bit integers are in order and sent as steps."""
+    x = np.diff(x, prepend=0) if x.dtype == np.int64 else x
+    return pa.compress(x.view(np.uint8).reshape(-1, x.itemsize).T.tobytes(), "zstd", asbytes=True)
+
+
+def _restored(content: bytes, kind: type) -> np.ndarray:
+    plain = pa.CompressedInputStream(pa.BufferReader(content), "zstd").read()
+    x = np.frombuffer(plain, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+    return np.cumsum(x) if kind == np.int64 else x
+
+
+def _packed(pieces: np.ndarray, **arrays: np.ndarray) -> pa.RecordBatch:
+    """A row for each piece with its stretch of each array, compressed; ``pieces`` is in order."""
+    cuts = np.flatnonzero(np.r_[True, pieces[1:] != pieces[:-1], True]) if len(pieces) else np.zeros(1, np.int64)
+    columns = {n: pa.array([_squeezed(x[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary()) for n, x in arrays.items()}
+    return pa.RecordBatch.from_pydict({"piece": pa.array(pieces[cuts[:-1]], pa.int32()), **columns})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], *kinds: type) -> Iterator[tuple]:
+    """Each piece of a task with its whole arrays."""
+    held: dict[int, list] = {}
+    for batch in batches:
+        for piece, *parts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            held.setdefault(piece, []).append(parts)
+    for piece in sorted(held):
+        yield piece, *(np.concatenate([_restored(part, kind) for part in x]) for x, kind in zip(zip(*held.pop(piece), strict=True), kinds, strict=True))
+
+
+def _trigrams(pairs: np.ndarray, before: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct bigrams, and the bigram, word before and summed count of each distinct trigram, all in order."""
+    pairs, at = np.unique(pairs, return_inverse=True)
+    both, n = _summed(at << 32 | before, n)
+    return pairs, both >> 32, both & 0xFFFFFFFF, n
+
+
+def _edges(words: Sorted, total: int, pieces: int) -> np.ndarray:
+    """Bigrams that part the corpus into pieces of about as many tokens; a common first word spans several."""
+    wanted, kinds, before, edges = np.arange(1, pieces) * total // pieces, int(words.starts[-1]), 0, [np.zeros(0, np.int64)]
+    for start, counts in zip(words.starts, words.counts, strict=False):
+        ends = before + np.cumsum(counts, dtype=np.int64)
+        own = wanted[(wanted >= before) & (wanted < ends[-1])]
+        at = np.searchsorted(ends, own, "right")
+        share = 1 - (ends[at] - own) / counts[at]
+        edges.append((start + at) << 32 | (share * kinds).astype(np.int64))
+        before = int(ends[-1])
+    return np.concatenate(edges)
+
+
 def _write(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Sum the counts of a task's pieces and write each piece's arrays, whole or not at all."""
     found = [[c.to_numpy() for c in b.columns] for b in batches if b.num_rows]
@@ -93,11 +187,7 @@ def _write(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int
     for piece in np.unique(pieces).tolist():
         own = pieces == piece
         k, n = _summed(keys[own], counts[own].astype(np.int64))
-        for name, array in (("keys", k), ("counts", n.astype(np.uint32))):
-            path = f"{folder}/{piece:08d}.{name}.npy"
-            with open(part := f"{path}.{os.getpid()}", "wb") as f:
-                np.save(f, array)
-            os.replace(part, path)
+        _save(folder, piece, keys=k, counts=n.astype(np.uint32))
         yield piece, k, n
 
 
@@ -109,9 +199,10 @@ def discounts(singles: Iterable[int]) -> np.ndarray:
     """What is taken off counts of 0, 1, 2 and 3 or more, from how many counts are 1, 2, 3 and 4."""
     n = [0, *singles]
     if min(n[1:]) == 0:  # too little text to estimate them
-        return np.array([0, 0.5, 0.75, 0.9])
+        return np.array([0, 0.5, 0.75, 0.875])
     y = n[1] / (n[1] + 2 * n[2])
-    return np.clip([0, 1 - 2 * y * n[2] / n[1], 2 - 3 * y * n[3] / n[2], 3 - 4 * y * n[4] / n[3]], [0, 0.01, 0.01, 0.01], [0, 1, 2, 3])
+    off = np.clip([0, 1 - 2 * y * n[2] / n[1], 2 - 3 * y * n[3] / n[2], 3 - 4 * y * n[4] / n[3]], [0, 0.01, 0.01, 0.01], [0, 1, 2, 3])
+    return np.round(off * 2**20) / 2**20  # sums of these are exact, so their order doesn't matter
 
 
 def train(docs: DataFrame, piece_tokens: int = 4_000_000) -> dict:
@@ -120,7 +211,7 @@ def train(docs: DataFrame, piece_tokens: int = 4_000_000) -> dict:
     Arrays are cut into pieces of about ``piece_tokens`` tokens' worth. No count is cut off.
     """
     spark = docs.sparkSession
-    folder = shared_folder(spark, "bigrams")
+    folder = shared_folder(spark, "trigrams")
     for name in ("words", "pairs", "stats"):
         os.makedirs(f"{folder}/{name}")
     texts = docs.select("text")
@@ -139,37 +230,53 @@ def train(docs: DataFrame, piece_tokens: int = 4_000_000) -> dict:
     sizes = words.repartition(pieces, "piece").mapInArrow(write_words, "piece long, kinds long, total long").collect()
     kinds, total = sum(r["kinds"] for r in sizes), sum(r["total"] for r in sizes)
 
-    def count_pairs(batches):
-        vocabulary = Sorted(f"{folder}/words")
+    end = kinds - 1  # the end sorts last
+    edges = _edges(Sorted(f"{folder}/words"), total, pieces)
 
-        def pairs(texts):
-            hashes, back = np.unique(np.concatenate(texts), return_inverse=True)
-            ids = vocabulary.find(hashes)[0][back]
-            before = np.roll(ids, 1)
-            before[np.cumsum([0, *map(len, texts[:-1])])] = kinds - 1  # the end sorts last
-            return before << 32 | ids
+    def count_trigrams(batches):
+        vocabulary = Sorted(f"{folder}/words")
 
-        return _counted(batches, pairs, lambda keys: (keys >> 32) * pieces // kinds)
+        def out(held):
+            pairs, at, before, n = _trigrams(*(np.concatenate(x) for x in zip(*held, strict=True)))
+            keys = pairs[at]
+            return _packed(np.searchsorted(edges, keys, "right"), key=keys, before=before.astype(np.uint32), n=n.astype(np.uint32))
 
-    def write_pairs(batches):
-        """All pairs with one first word are in one piece, so its sums are whole."""
-        for _, keys, n in _write(f"{folder}/pairs", batches):
+        held, size = [], 0
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                _, ids, before, earlier = _numbered([tokens(t) for t in batch.column(0).slice(at, 1000).to_pylist()], vocabulary, end)
+                held.append((before << 32 | ids, earlier, np.ones(len(ids), np.int64)))
+                size += len(ids)
+                if size >= AT_ONCE:
+                    yield out(held)
+                    held, size = [], 0
+        if held:
+            yield out(held)
+
+    def write_trigrams(batches):
+        """A bigram counts as often as different words precede it; one that begins a text, as often as it occurs."""
+        for piece, keys, before, n in _unpacked(batches, np.int64, np.uint32, np.uint32):
+            keys, at, before, times = _trigrams(keys, before.astype(np.int64), n.astype(np.int64))
             first, second = keys >> 32, keys & 0xFFFFFFFF
+            n = np.where(first == end, np.add.reduceat(times, np.flatnonzero(np.r_[True, at[1:] != at[:-1]])), np.bincount(at))
+            ends = np.cumsum(np.bincount(at)).astype(np.uint32)
+            _save(f"{folder}/pairs", piece, counts=_narrow(n), ends=ends, before=before.astype(np.uint32), times=_narrow(times), keys=keys)
             starts = np.flatnonzero(np.r_[True, first[1:] != first[:-1]])
-            sums = [np.add.reduceat(x, starts) for x in (n, n == 1, n == 2, n >= 3)]
+            sums = [np.add.reduceat(x, starts, dtype=np.int64) for x in (n, n == 1, n == 2, n >= 3)]
             zero = np.zeros(len(starts), np.int64)
             yield _arrays(word=first[starts], total=sums[0], ones=sums[1], twos=sums[2], more=sums[3], before=zero)
             after, kinds_before = np.unique(second, return_counts=True)
             zero = np.zeros(len(after), np.int64)
             yield _arrays(word=after, total=zero, ones=zero, twos=zero, more=zero, before=kinds_before)
-            times = np.bincount(np.minimum(n, 5), minlength=6)[1:5]
-            yield _arrays(word=-np.arange(1, 5), total=times, ones=[0] * 4, twos=[0] * 4, more=[0] * 4, before=[0] * 4)
+            times = times[first[at] != end]
+            often = np.r_[[np.bincount(np.minimum(x, 5), minlength=6)[1:5] for x in (n, times)]].ravel()
+            yield _arrays(word=-np.arange(1, 9), total=often, ones=[0] * 8, twos=[0] * 8, more=[0] * 8, before=[0] * 8)
 
     names = ("total", "ones", "twos", "more", "before")
     stats = (
-        texts.mapInArrow(count_pairs, schema)
+        texts.mapInArrow(count_trigrams, "piece int, key binary, before binary, n binary")
         .repartition(pieces, "piece")
-        .mapInArrow(write_pairs, "word long, " + ", ".join(f"{n} long" for n in names))
+        .mapInArrow(write_trigrams, "word long, " + ", ".join(f"{n} long" for n in names))
         .groupBy("word")
         .agg(*(F.sum(n).alias(n) for n in names))
         .repartition(pieces, F.floor(F.greatest("word", F.lit(0)) * pieces / max(kinds, 1)))
@@ -192,44 +299,100 @@ def train(docs: DataFrame, piece_tokens: int = 4_000_000) -> dict:
             array.flush()
 
     found = {r["kind"]: r["n"] for r in stats.mapInArrow(write_stats, "kind long, n long").groupBy("kind").agg(F.sum("n").alias("n")).collect()}
-    # What the discounts of the lower order free is shared evenly by all words.
+    top = discounts(found.get(-k, 0) for k in range(5, 9))
+    _write_contexts(spark, folder, pieces, end, found.get(0, 0), top)
+    # What the discounts of the lowest order free is shared evenly by all words.
     low = discounts(found.get(k, 0) for k in range(1, 5))
     times = [found.get(1, 0), found.get(2, 0), found.get(5, 0)]
     return {
         "folder": folder, "tokens": total, "words": kinds, "pairs": found.get(0, 0),
-        "high": discounts(found.get(-k, 0) for k in range(1, 5)), "low": low,
+        "top": top, "high": discounts(found.get(-k, 0) for k in range(1, 5)), "low": low,
         "spare": float(low[1:] @ times) / found[0] if found.get(0) else 1.0,
     }
 
 
+def _write_contexts(spark: SparkSession, folder: str, pieces: int, end: int, pairs: int, off: np.ndarray) -> None:
+    """For each bigram, how many words follow it and what the discounts ``off`` take from their counts."""
+    for name, kind in (("follow", np.uint32), ("left", np.float32)):
+        np.lib.format.open_memmap(f"{folder}/stats/{name}.npy", "w+", kind, (max(pairs, 1),)).flush()
+
+    def contexts(batches):
+        model = Trigrams(f"{folder}/pairs")
+        for piece in (p for batch in batches for p in batch.column(0).to_pylist() if p in model.pieces):
+            k = model.pieces.index(piece)
+            word = np.repeat(model.keys[k] >> 32, np.diff(model.ends[k].astype(np.int64), prepend=0))
+            inner = word != end
+            n = model.times[k][inner]
+            keys, at = np.unique(model.before[k][inner].astype(np.int64) << 32 | word[inner], return_inverse=True)
+            places = model.find(keys)[0]
+            follow, left = np.bincount(at, n, len(keys)), np.bincount(at, off[np.minimum(n, 3)], len(keys))
+            yield _packed(places * pieces // max(pairs, 1), place=places, follow=follow.astype(np.uint32), left=left)
+
+    def write(batches):
+        arrays = [np.load(f"{folder}/stats/{n}.npy", mmap_mode="r+") for n in ("follow", "left")]
+        for piece, places, *sums in _unpacked(batches, np.int64, np.uint32, np.float64):
+            places, at = np.unique(places, return_inverse=True)
+            for array, x in zip(arrays, sums, strict=True):
+                array[places] = np.bincount(at, x)
+                array.flush()
+            yield _arrays(piece=[piece])
+
+    rows = spark.range(0, pieces, 1, pieces).mapInArrow(contexts, "piece int, place binary, follow binary, left binary")
+    rows.repartition(pieces, "piece").mapInArrow(write, "piece long").count()
+
+
+def _numbered(texts: list[np.ndarray], vocabulary: Sorted, end: int) -> tuple[np.ndarray, ...]:
+    """Counts and numbers of the words of all texts, and the numbers of the word before each and the one before that.
+
+    Numbers of unknown words are -1. What comes before a text is the end.
+    """
+    hashes, back = np.unique(np.concatenate(texts), return_inverse=True)
+    places, counts = vocabulary.find(hashes)
+    ids = places[back]
+    starts = np.cumsum([0, *map(len, texts[:-1])])
+    before = np.roll(ids, 1)
+    before[starts] = end
+    earlier = np.roll(before, 1)
+    earlier[starts] = end
+    return counts[back], ids, before, earlier
+
+
 class Scorer:
     """Log-probabilities of texts under a trained model."""
 
     def __init__(self, model: dict):
         self.model = model
-        self.words, self.bigrams = Sorted(f"{model['folder']}/words"), Sorted(f"{model['folder']}/pairs")
-        self.stats = {n: np.load(f"{model['folder']}/stats/{n}.npy", mmap_mode="r") for n in ("total", "ones", "twos", "more", "before")}
+        self.words, self.trigrams = Sorted(f"{model['folder']}/words"), Trigrams(f"{model['folder']}/pairs")
+        names = ("total", "ones", "twos", "more", "before", "follow", "left")
+        self.stats = {n: np.load(f"{model['folder']}/stats/{n}.npy", mmap_mode="r") for n in names}
 
     def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, ...]:
         """For each text: tokens, known tokens, log10 by word counts alone, log10 by the model."""
         split = [tokens(t) for t in texts]
         starts = np.cumsum([0, *map(len, split[:-1])])
-        hashes, back = np.unique(np.concatenate(split), return_inverse=True)
-        places, counts = self.words.find(hashes)
+        counts, ids, before, earlier = _numbered(split, self.words, self.model["words"] - 1)
         base = np.log10((counts + 0.1) / (self.model["tokens"] + 0.1 * (self.model["words"] + 1)))
-        ids = places[back]
-        before = np.roll(ids, 1)
-        before[starts] = self.model["words"] - 1
-        model = np.log10(self._bigram(before, ids))
-        sums = [np.add.reduceat(x, starts) for x in ((counts > 0)[back].astype(np.int64), base[back], model)]
+        keys, back = np.unique(np.where((before < 0) | (ids < 0), -1, before << 32 | ids), return_inverse=True)
+        places, n = (x[back] for x in self.trigrams.find(keys))
+        context = np.roll(places, 1)  # the bigram of the two words before
+        context[starts] = -1
+        model = np.log10(self._trigram(context, places, earlier, self._bigram(before, ids, n)))
+        sums = [np.add.reduceat(x, starts) for x in ((counts > 0).astype(np.int64), base, model)]
         return np.array([len(s) for s in split]), *sums
 
-    def _bigram(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    def _trigram(self, context: np.ndarray, places: np.ndarray, earlier: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """The lower order alone where the two words before were never seen together, or are not two."""
+        follow, left = (np.where(context < 0, 0, self.stats[n][np.maximum(context, 0)]).astype(float) for n in ("follow", "left"))
+        seen = np.flatnonzero((follow > 0) & (places >= 0))
+        seen = seen[np.argsort(places[seen], kind="stable")]
+        n = np.zeros(len(places), np.int64)
+        n[seen] = self.trigrams.find_before(places[seen], earlier[seen])
+        return np.where(follow > 0, (n - self.model["top"][np.minimum(n, 3)] + left * lower) / np.maximum(follow, 1), lower)
+
+    def _bigram(self, before: np.ndarray, ids: np.ndarray, n: np.ndarray) -> np.ndarray:
         lower = self._unigram(ids)
         context = np.maximum(before, 0)
         total, ones, twos, more = (np.where(before < 0, 0, self.stats[n][context]).astype(float) for n in ("total", "ones", "twos", "more"))
-        keys, back = np.unique(np.where((before < 0) | (ids < 0), -1, before << 32 | ids), return_inverse=True)
-        n = self.bigrams.find(keys)[1][back]
         off = self.model["high"]
         left = off[1] * ones + off[2] * twos + off[3] * more
         seen = total > 0
