@@ -8,6 +8,8 @@ timestamps, types and digests are made from them.
 from __future__ import annotations
 
 import gzip
+import logging
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,30 +20,46 @@ LINE = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
 
+FIELDS = ("URL", "IP-address", "Archive-date", "Content-type", "Archive-length")
+#: What a header field may hold; others hold no spaces.
+PATTERNS = {"URL": "(.*)", "Archive-date": r"(\d{8,14})", "Content-type": "(.*)", "Archive-length": r"(\d+)"}
+
+
+def header_fields(line: str, fields: tuple[str, ...]) -> dict[str, str] | None:
+    """The named fields of a header line, or None if there are too few; URLs and content types may hold spaces."""
+    found = re.fullmatch(" ".join(PATTERNS.get(f, r"(\S*)") for f in fields), line, re.DOTALL)
+    values = found.groups() if found else line.rsplit(" ", len(fields) - 1)
+    return dict(zip(fields, values, strict=True)) if len(values) == len(fields) else None
+
+
 def arc_records(content: bytes) -> Iterator[dict]:
     """The records of one ARC file of either version, plain or gzipped.
 
-    Stops at a header line that doesn't fit the declared fields.
+    A record whose header line has too few fields is skipped with a warning. A line
+    without a length is an error, since nothing after it can be read.
     """
     if content[:2] == b"\x1f\x8b":
         content = gzip.decompress(content)
-    at, fields = 0, None
+    at, fields = 0, FIELDS
     while at < len(content):
         end = content.find(b"\n", at)
-        if end < 0:
-            return
-        values = content[at:end].decode("utf-8", "replace").split(" ")
-        if values == [""]:  # records are parted by line ends
+        end = len(content) if end < 0 else end
+        line = content[at:end].decode("utf-8", "replace").rstrip("\r")
+        if not line:  # records are parted by line ends
             at = end + 1
             continue
-        if not values[-1].isdigit() or (fields and len(values) != len(fields)):
-            return
-        body = content[end + 1 : end + 1 + int(values[-1])]
-        at = end + 1 + int(values[-1])
-        if values[0].startswith("filedesc:"):
-            fields = body.decode("utf-8", "replace").split("\n")[1].split(" ")
+        length = re.search(r" ([0-9]+)$", line)
+        if not length:
+            raise ValueError(f"no record length in the ARC header line at byte {at}: {line[:200]!r}")
+        start, at = end + 1, end + 1 + int(length[1])
+        body = content[start:at]
+        if line.startswith("filedesc:"):
+            fields = tuple(body.decode("utf-8", "replace").split("\n")[1].rstrip("\r").split(" "))
+            continue
+        named = header_fields(line, fields)
+        if named is None:
+            logging.getLogger(__name__).warning("skipped an ARC record with too few header fields: %.200r", line)
             continue
-        named = dict(zip(fields or ("URL", "IP-address", "Archive-date", "Content-type", "Archive-length"), values, strict=False))
         head, split, payload = body.partition(b"\r\n\r\n") if body.startswith(b"HTTP/") else (b"", b"", body)
         yield {
             "url": named["URL"], "ip": named["IP-address"], "archived": named["Archive-date"], "mime": named["Content-type"],
