@@ -162,8 +162,8 @@ class Benchmark:
         shared = self._counts(pairs, self.pairs)
         found = []
         for tables in self.classes:
-            small, large = tables[0], tables[-1]
-            if not self._starts(shared, large.length, small.least_pairs).size:
+            # A longer passage may need fewer pairs, as it may be allowed one more edit.
+            if not self._starts(shared, tables[-1].length, min(t.least_pairs for t in tables)).size:
                 continue
             for table in tables:
                 starts = self._starts(self._counts(pairs, table.pairs), table.length, table.least_pairs)
