@@ -78,7 +78,8 @@ def viterbi(scores: np.ndarray, penalty: float) -> np.ndarray:
     main = int(scores.sum(axis=0).argmax())
     gains = np.cumsum(scores - scores[:, main : main + 1], axis=0, dtype=np.float64)
     lows = np.minimum.accumulate(np.vstack([np.zeros(scores.shape[1]), gains[:-1]]), axis=0)
-    if (gains - lows).max() <= penalty:  # no stretch of another label pays for one switch
+    # Stretches of two other labels may share the text with one switch, so each has to pay for half of it.
+    if (gains - lows).max() <= penalty / 2:
         return np.full(len(scores), main)
     # Few texts get here; for a handful of labels plain numbers are quicker than arrays.
     rows = scores.tolist()
