@@ -26,6 +26,12 @@ def test_near_copies_with_repeated_rows_and_nulls(spark):
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 3, 7]
 
 
+def test_near_copies_whose_ids_clash(spark):
+    rows = [(1, "a b c d"), (5, "a b c d"), (5, "e f g h"), (5, "i j k l"), (6, "i j k l")]
+    kept = simhash_dedup.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [(1, "a b c d"), (5, "e f g h"), (5, "i j k l")]
+
+
 def test_edited_passages_are_found(spark):
     passage = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen"
     edited = passage.replace("four ", "").replace("nine", "NEUN,")

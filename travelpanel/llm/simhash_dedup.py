@@ -22,6 +22,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from travelpanel.llm.components import connected_components
 from travelpanel.llm.tasks import map_batches
@@ -83,7 +84,7 @@ def tree_links(prints: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np
                     pending.append((members[edge == d], near))
 
 
-def _spanning(prints: np.ndarray, ids: np.ndarray, radius: int) -> tuple[list[int], list[int]]:
+def _spanning(prints: np.ndarray, radius: int) -> tuple[list[int], list[int]]:
     """Links that connect what all links of a shard connect: one less than members at most."""
     parent = list(range(len(prints)))
 
@@ -94,13 +95,13 @@ def _spanning(prints: np.ndarray, ids: np.ndarray, radius: int) -> tuple[list[in
         return x
 
     a, b = [], []
-    for roots, others in tree_links(prints, radius):
+    for roots, others in tree_links(prints.view(np.uint64), radius):
         for x, y in zip(roots.tolist(), others.tolist(), strict=True):
             p, q = top(x), top(y)
             if p != q:
                 parent[p] = q
-                a.append(int(ids[x]))
-                b.append(int(ids[y]))
+                a.append(int(prints[x]))
+                b.append(int(prints[y]))
     return a, b
 
 
@@ -121,14 +122,14 @@ def _search(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def _shards(columns: list[np.ndarray], radius: int) -> pa.RecordBatch:
-    choice, bits, prints, ids = columns
+    choice, bits, prints = columns
     a: list[int] = []
     b: list[int] = []
     if len(prints):
         starts = np.flatnonzero(np.r_[True, (choice[1:] != choice[:-1]) | (bits[1:] != bits[:-1])])
         ends = np.r_[starts[1:], len(prints)]
         for s, e in zip(starts[ends - starts > 1], ends[ends - starts > 1], strict=True):
-            x, y = _spanning(prints[s:e].view(np.uint64), ids[s:e], radius)
+            x, y = _spanning(prints[s:e], radius)
             a += x
             b += y
     return pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
@@ -142,16 +143,8 @@ def shard_masks(radius: int, blocks: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def simhash_components(docs: DataFrame, shingle: int = 3, radius: int = 3, blocks: int = 5) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id``.
-
-    ``component_id`` is the smallest doc_id reachable by links, the row's own
-    included. Null and empty texts have fingerprint zero and link like any other.
-    Equal fingerprints are joined first, so a group of copies of any size takes
-    part in the search once. A row without doc_id gets the component of its
-    fingerprint. More ``blocks`` make more but smaller shards.
-    """
-    prints = materialize(fingerprints(docs, shingle))
+def _classes(prints: DataFrame, radius: int, blocks: int) -> DataFrame:
+    """Each distinct fingerprint as ``print``, its smallest doc_id, and the smallest fingerprint it is linked to."""
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     shards = F.explode(
         F.array(
@@ -163,27 +156,54 @@ def simhash_components(docs: DataFrame, shingle: int = 3, radius: int = 3, block
     )
     sharded = (
         distinct.where("first_id is not null")
-        .select(shards.alias("s"), "fingerprint", "first_id")
-        .select("s.choice", "s.bits", "fingerprint", "first_id")
+        .select(shards.alias("s"), "fingerprint")
+        .select("s.choice", "s.bits", "fingerprint")
         .repartition("choice", "bits")
         .sortWithinPartitions("choice", "bits")
     )
-    links = sharded.mapInArrow(partial(_search, radius), "a long, b long")
-    found = connected_components(links)
-    classes = distinct.join(found, F.col("first_id") == F.col("node"), "left").select(
-        F.col("fingerprint").alias("print"), F.coalesce("component", "first_id").alias("component_id")
+    found = connected_components(sharded.mapInArrow(partial(_search, radius), "a long, b long"))
+    return distinct.join(found, F.col("fingerprint") == F.col("node"), "left").select(
+        F.col("fingerprint").alias("print"), "first_id", F.coalesce("component", "fingerprint").alias("class")
     )
+
+
+def simhash_components(docs: DataFrame, shingle: int = 3, radius: int = 3, blocks: int = 5) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id``.
+
+    ``component_id`` is the smallest doc_id reachable by links, the row's own
+    included. Null and empty texts have fingerprint zero and link like any other.
+    Equal fingerprints are joined first, so a group of copies of any size takes
+    part in the search once. A row without doc_id gets the component of its
+    fingerprint. More ``blocks`` make more but smaller shards.
+    """
+    prints = materialize(fingerprints(docs, shingle))
+    found = _classes(prints, radius, blocks)
+    classes = found.join(found.groupBy("class").agg(F.min("first_id").alias("component_id")), "class").select("print", "component_id")
     return prints.join(classes, F.col("fingerprint") == F.col("print")).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
+def _with_fingerprints(docs: DataFrame, name: str, shingle: int) -> DataFrame:
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints = pa.array([fingerprint(t, shingle) for t in batch.column(at).to_pylist()], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, prints], [*batch.schema.names, name])
+
+    return docs.mapInArrow(run, StructType([*docs.schema, StructField(name, LongType())]))
+
+
 def drop_near_copies(docs: DataFrame, shingle: int = 3, radius: int = 3, blocks: int = 5) -> DataFrame:
     """``docs`` with one document of each component: the one with the smallest doc_id.
 
-    Of rows that repeat a doc_id one stays; rows without doc_id stay.
+    Different texts that share a doc_id are told apart by their fingerprints. Rows
+    without doc_id stay.
     """
-    groups = simhash_components(docs, shingle, radius, blocks)
-    gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    known = docs.where("doc_id is not null").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return known.select(*docs.columns).union(docs.where("doc_id is null"))
+    classes = _classes(materialize(fingerprints(docs, shingle)), radius, blocks).where("first_id is not null")
+    kept = classes.groupBy("class").agg(F.min(F.struct("first_id", "print")).alias("kept")).select("kept.*")
+    name = "_".join(["print", *docs.columns])  # longer than any column's name, so not one of them
+    known = _with_fingerprints(docs.where("doc_id is not null"), name, shingle)
+    known = known.join(kept, (F.col("doc_id") == F.col("first_id")) & (F.col(name) == F.col("print")), "left_semi")
+    return known.dropDuplicates(["doc_id", name]).select(*docs.columns).union(docs.where("doc_id is null"))
