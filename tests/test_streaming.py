@@ -77,9 +77,9 @@ def test_alerts_follow_publication_order_not_arrival(spark):
     t = [dt.datetime(2021, 2, d) for d in (1, 2, 3)]
     versions = spark.createDataFrame(
         [
-            ("01001", "2021-01-01", t[2], 104.0, "2021-01"),
-            ("01001", "2021-01-01", t[0], 100.0, "2021-01"),
-            ("01001", "2021-01-01", t[1], 101.0, "2021-01"),
+            ("01001", "2021-01-01", t[2], 104.0, "2021-01", None),
+            ("01001", "2021-01-01", t[0], 100.0, "2021-01", None),
+            ("01001", "2021-01-01", t[1], 101.0, "2021-01", None),
         ],
         jobs.VERSION_SCHEMA,
     )
@@ -87,6 +87,20 @@ def test_alerts_follow_publication_order_not_arrival(spark):
     assert got == [(101.0, 104.0)]
 
 
+def test_alerts_keep_records_without_county_apart(spark):
+    t = [dt.datetime(2021, 2, d) for d in (1, 2)]
+    versions = spark.createDataFrame(
+        [
+            (None, "2021-01-01", t[0], 100.0, "2021-01", "a"),
+            (None, "2021-01-01", t[1], 500.0, "2021-01", "b"),
+            (None, "2021-01-01", t[1], 110.0, "2021-01", "a"),
+        ],
+        jobs.VERSION_SCHEMA,
+    )
+    got = [(r.old_trips, r.new_trips) for r in jobs.revision_alerts(versions).collect()]
+    assert got == [(100.0, 110.0)]
+
+
 def test_replay_after_a_stop_while_partitions_are_replaced(spark, scratch_dir):
     from travelpanel.streaming import merge
 

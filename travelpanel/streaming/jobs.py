@@ -201,13 +201,17 @@ VERSION_SCHEMA = T.StructType(
         T.StructField("published_at", T.TimestampType()),
         T.StructField("trips", T.DoubleType()),
         T.StructField("month", T.StringType()),
+        T.StructField("row_id", T.StringType()),
     ]
 )
 
 
 def revision_alerts(versions: DataFrame, share: float = REVISION_ALERT_SHARE) -> DataFrame:
-    """Versions whose trips moved more than ``share`` from the preceding version."""
-    w = Window.partitionBy("county_fips", "date").orderBy("published_at")
+    """Versions whose trips moved more than ``share`` from the preceding version.
+
+    Records without a county code are versions of each other only if they share a ``row_id``.
+    """
+    w = Window.partitionBy("county_fips", "date", _row_without_county()).orderBy("published_at")
     paired = versions.select(
         "*",
         F.lag("published_at").over(w).alias("old_published"),
@@ -225,6 +229,10 @@ def revision_alerts(versions: DataFrame, share: float = REVISION_ALERT_SHARE) ->
     )
 
 
+def _row_without_county() -> Column:
+    return F.when(F.col("county_fips").isNull(), F.col("row_id"))
+
+
 def _refresh_alerts(batch: DataFrame, batch_id: int, storage: str) -> None:
     spark = batch.sparkSession
     paths = alert_tables(storage)
@@ -236,13 +244,14 @@ def _refresh_alerts(batch: DataFrame, batch_id: int, storage: str) -> None:
         "published_at",
         F.when(is_plain_decimal(trips_text), trips_text.cast("double")).alias("trips"),
         month_of_date("date").alias("month"),
+        _row_without_county().alias("row_id"),
     )
     merge_partitions(
         spark,
         paths["versions"],
         versions,
         "month",
-        lambda rows: rows.dropDuplicates(["county_fips", "date", "published_at"]),
+        lambda rows: rows.dropDuplicates(["county_fips", "date", "published_at", "row_id"]),
         batch_id,
     )
     touched = versions.select("month").distinct()
