@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from travelpanel.llm import bpe, decontamination, embedding_dedup, kneser_ney, language_id, reply_trees, simhash_dedup, toxicity, url_filter
+from travelpanel.llm import (
+    bpe,
+    decontamination,
+    embedding_dedup,
+    kneser_ney,
+    language_id,
+    periodic_runs,
+    prefix_trie,
+    reply_trees,
+    simhash_dedup,
+    token_files,
+    toxicity,
+    url_filter,
+)
 from travelpanel.llm.tasks import id_fold
 
 URL_RULES = [
@@ -27,9 +40,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer, byte-level BPE unless named, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,3 +105,35 @@ def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return simhash_dedup.simhash_components(table(spark, folder, "documents"))
+
+
+def trie_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The prefix trie of all conversations, with a digest of those that end at each node."""
+    nodes, ends = prefix_trie.prefix_trie(prefix_trie.conversation_paths(turns, conversations))
+    found = nodes.join(prefix_trie.end_digests(ends), ["conv_id", "depth"], "left")
+    return found.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document, its strongest run, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.collapse_runs(docs)
+    ranked = F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("order"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period"))), F.lit("\n")))
+    best = found.withColumns({"best": F.array_min(ranked), "lines": F.array_join(lines, "")})
+    return best.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.col("lines").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, number and checksum of every document's token ids, read back from the files that hold them."""
+    tokens = token_files.tokenize(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end=1)
+    found = token_files.read_tokens(spark, token_files.write_tokens(tokens))
+    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
