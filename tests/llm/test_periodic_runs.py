@@ -20,8 +20,7 @@ def plain_runs(words: list, least: int = 24, times: int = 3) -> list[list[int]]:
                 end += 1
             length = end - start + q
             own = words[start : start + length]
-            smaller = any(own[p:] == own[:-p] for p in range(1, q))
-            if end > start and length >= max(least, times * q) and not smaller:
+            if end > start and length >= max(least, times * q) and all(own[p:] != own[:-p] for p in range(1, q)):
                 found.append([start, length, q])
             start = end + 1
     return sorted(found, key=lambda r: (r[0], r[2]))
