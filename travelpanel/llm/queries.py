@@ -134,6 +134,7 @@ def run_digests(docs: DataFrame) -> DataFrame:
 
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Place, number and checksum of every document's token ids, read back from the files that hold them."""
-    tokens = token_files.tokenize(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end=1)
-    found = token_files.read_tokens(spark, token_files.write_tokens(tokens))
+    kind = "<u2"  # holds the 49,408 ids of this tokenizer
+    tokens = token_files.tokenize(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end=1, kind=kind)
+    found = token_files.read_tokens(spark, token_files.write_tokens(tokens, kind))
     return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
