@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_matches_sql
-from travelpanel.plans import extracts, loads, mart, quality, reports, vaccination, weather
+from travelpanel.plans import extracts, loads, mart, quality, reports, revisions, vaccination, weather
 from travelpanel.plans import cross_check_sql, cross_check_names
 
-JOB_MODULES = (mart, loads, reports, quality, vaccination, weather, extracts)
+JOB_MODULES = (mart, loads, reports, quality, vaccination, weather, extracts, revisions)
 
 
 def job(name: str):

@@ -21,14 +21,16 @@ from travelpanel.plans import (
     loads,
     mart,
     models,
+    panel,
     quality,
     reports,
+    revisions,
     vaccination,
     weather,
 )
 from travelpanel.session import local_session
 
-MODULES = (loads, mart, reports, quality, vaccination, weather, extracts, models)
+MODULES = (loads, mart, reports, quality, vaccination, weather, extracts, models, revisions, panel)
 
 
 def job_names() -> list[str]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from travelpanel.plans import mart as mart_plans
-from travelpanel.session import job_storage
+from travelpanel.session import job_storage, materialize
 from travelpanel.sources import raw as raw_sources
 from travelpanel.sources.schemas import TRIP_RECORDS
 
@@ -97,4 +97,4 @@ def mart_partitioned_write(
     target = f"{root}/mart/recovery_by_year_state"
     store_partitioned(mart, target)
     stored = written_partitions(read_partitioned(spark, target, mart.schema), mart)
-    return stored.groupBy("year", "state_code").agg(F.count(F.lit(1)).alias("rows"))
+    return materialize(stored.groupBy("year", "state_code").agg(F.count(F.lit(1)).alias("rows")))

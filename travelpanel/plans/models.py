@@ -218,7 +218,7 @@ def county_trajectory_clusters(
     vectors = materialize(trajectory_vectors(spark, raw_dir))
     shaped = vectors.where(F.col("mean_ratio") > 0)
     columns = ["county_fips", "cluster", F.col("months_used").cast("int")]
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(shaped)
+    model = KMeans(k=k, seed=seed, solver="row", featuresCol="features", predictionCol="cluster").fit(shaped)
     flat = vectors.where(~(F.col("mean_ratio") > 0)).withColumn("cluster", F.lit(None).cast("int"))
     return model.transform(shaped).select(*columns).union(flat.select(*columns))
 
