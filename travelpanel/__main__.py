@@ -17,7 +17,11 @@ from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 from travelpanel.plans import (
+    breaks,
+    dashboard,
     extracts,
+    intervals,
+    linkage,
     loads,
     mart,
     models,
@@ -25,12 +29,13 @@ from travelpanel.plans import (
     quality,
     reports,
     revisions,
+    sketches,
     vaccination,
     weather,
 )
 from travelpanel.session import local_session
 
-MODULES = (loads, mart, reports, quality, vaccination, weather, extracts, models, revisions, panel)
+MODULES = (loads, mart, reports, quality, vaccination, weather, extracts, models, revisions, panel, dashboard, intervals, linkage, sketches, breaks)
 
 
 def job_names() -> list[str]:
