@@ -38,11 +38,17 @@ def edits_allowed(words: int, share: float) -> int:
 
 def best_alignment(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     """Fewest word edits that turn ``item`` into some stretch of ``text``, and that stretch's end."""
-    steps = np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, np.int64)
-    for k, word in enumerate(item, 1):
-        row = np.r_[k, np.minimum(row[:-1] + (text != word), row[1:] + 1)]
-        row = np.minimum.accumulate(row - steps) + steps
+    steps = np.arange(len(text) + 1, dtype=np.int32)
+    row, new, differs = np.zeros_like(steps), np.empty_like(steps), np.empty(len(text), bool)
+    for k, word in enumerate(item.tolist(), 1):
+        np.not_equal(text, word, out=differs)
+        new[0] = k
+        np.add(row[:-1], differs, out=new[1:])
+        row += 1
+        np.minimum(new[1:], row[1:], out=new[1:])
+        new -= steps
+        np.minimum.accumulate(new, out=row)
+        row += steps
     return int(row.min()), int(row.argmin())
 
 
