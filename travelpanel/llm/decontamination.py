@@ -149,17 +149,15 @@ class Benchmark:
 
         Numbers of up to ``limit`` recent tokens are kept from call to call.
         """
-        words: set[str] = set()
-        for text in texts:
-            words.update((text or "").split())
+        split = [(text or "").split() for text in texts]
+        words = set().union(*split)
         new = list(words.difference(self.seen))
         if len(self.seen) + len(new) > limit:
             self.seen, new = {}, list(words)
         self.seen.update((t, self.vocabulary.get(w, OTHER) if w else NOTHING) for t, w in zip(new, plain(new), strict=True))
-        return [self._one(text) for text in texts]
+        return [self._one(tokens) for tokens in split]
 
-    def _one(self, text: str | None) -> list[dict]:
-        tokens = (text or "").split()
+    def _one(self, tokens: list[str]) -> list[dict]:
         words = np.fromiter(map(self.seen.__getitem__, tokens), np.int64, len(tokens))
         places = np.flatnonzero(words != NOTHING)
         # A passage may end the text with words missing, hence the padding.
