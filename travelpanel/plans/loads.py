@@ -8,6 +8,10 @@ than from the lineage that built them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +35,25 @@ def _storage(spark: SparkSession, raw_dir: str, storage: str | None, job: str) -
     return storage or job_storage(spark, raw_dir, job)
 
 
+@contextmanager
+def read_once(raw: DataFrame) -> Iterator[DataFrame]:
+    """Keep a raw extract on the executors' disks while several tables are written from it, so that it is scanned once.
+
+    What a lost executor kept is read again.
+    """
+    raw.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield raw
+    finally:
+        raw.unpersist()
+
+
 def land_trip_records(spark: SparkSession, raw_dir: str, storage: str) -> str:
     """Write landed trips and quarantined trip records under ``storage``; return the table path."""
-    landed, quarantine = trip_ops.land_trips(read_raw(spark, raw_dir, "trip_records"))
-    overwrite_table(quarantine, f"{storage}/quarantine/trip_records")
-    overwrite_table(landed, f"{storage}/landed/trips")
+    with read_once(read_raw(spark, raw_dir, "trip_records").where("level = 'County'")) as raw:
+        landed, quarantine = trip_ops.land_trips(raw)
+        overwrite_table(quarantine, f"{storage}/quarantine/trip_records")
+        overwrite_table(landed, f"{storage}/landed/trips")
     return f"{storage}/landed/trips"
 
 
@@ -71,24 +89,27 @@ def discover_measure_files(spark: SparkSession, raw_dir: str) -> list[tuple[str,
     return [(name, measure) for measure, name in chosen.items()]
 
 
-def weather_table(spark: SparkSession, raw_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The wide county-month weather table and rejected lines, as plans.
+def measure_lines(spark: SparkSession, raw_dir: str, files: list[tuple[str, str]]) -> DataFrame:
+    """The lines of the given files, read in one parallel scan.
 
-    All kept files are read in one parallel scan; the file-name filter is a
-    literal list, so it reaches the Parquet scan as a pushed filter.
+    The file-name filter is a literal list, so it reaches the Parquet scan as a pushed filter.
     """
+    return read_raw(spark, raw_dir, "climate_lines").where(F.col("file_name").isin([name for name, _ in files]))
+
+
+def weather_table(spark: SparkSession, raw_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The wide county-month weather table and rejected lines, as plans."""
     files = discover_measure_files(spark, raw_dir)
-    lines = read_raw(spark, raw_dir, "climate_lines").where(
-        F.col("file_name").isin([name for name, _ in files])
-    )
-    return weather_ops.widen_measures(lines, dict(files), [m for _, m in files])
+    return weather_ops.widen_measures(measure_lines(spark, raw_dir, files), dict(files), [m for _, m in files])
 
 
 def land_weather(spark: SparkSession, raw_dir: str, storage: str) -> str:
     """Write the landed wide weather table and rejected lines; return the table path."""
-    wide, rejected = weather_table(spark, raw_dir)
-    overwrite_table(rejected, f"{storage}/quarantine/climate_lines")
-    overwrite_table(wide, f"{storage}/landed/weather")
+    files = discover_measure_files(spark, raw_dir)
+    with read_once(measure_lines(spark, raw_dir, files)) as lines:
+        wide, rejected = weather_ops.widen_measures(lines, dict(files), [m for _, m in files])
+        overwrite_table(rejected, f"{storage}/quarantine/climate_lines")
+        overwrite_table(wide, f"{storage}/landed/weather")
     return f"{storage}/landed/weather"
 
 

@@ -38,6 +38,7 @@ def merge_partitions(
     partition_col: str,
     resolve: Callable[[DataFrame], DataFrame],
     batch_id: int,
+    compare: Callable[[DataFrame, DataFrame], None] | None = None,
 ) -> None:
     """Merge ``incoming`` into the partitions of ``table_path`` it touches.
 
@@ -49,12 +50,15 @@ def merge_partitions(
     A stop while partitions are being replaced can leave some of them missing.
     The merged rows are therefore marked as complete before, and as published
     after it; a replayed batch whose rows are complete but unpublished is
-    published from them, without reading the table.
+    published from them, without reading the table. ``compare`` gets the stored and the
+    merged rows of the touched partitions while the table still holds the former.
     """
     staging = f"{table_path}/_staging/latest"
     complete, published = f"{staging}/_complete-{batch_id}", f"{staging}/_published"
-    if not _exists(spark, complete) or _exists(spark, published):
-        _stage(spark, table_path, incoming, partition_col, resolve, staging)
+    if not exists(spark, complete) or exists(spark, published):
+        current = _stage(spark, table_path, incoming, partition_col, resolve, staging)
+        if compare:
+            compare(current, spark.read.schema(incoming.schema).parquet(staging))
         _mark(spark, complete)
     replace_partitions(spark.read.schema(incoming.schema).parquet(staging), table_path, partition_col)
     _mark(spark, published)
@@ -65,7 +69,7 @@ def _file(spark: SparkSession, path: str):
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     fs, target = _file(spark, path)
     return fs.exists(target)
 
@@ -82,14 +86,15 @@ def _stage(
     partition_col: str,
     resolve: Callable[[DataFrame], DataFrame],
     staging: str,
-) -> None:
-    """Write the merged rows of the touched partitions, in place of the last batch's."""
+) -> DataFrame:
+    """Write the merged rows of the touched partitions, in place of the last batch's; return the stored ones."""
     schema = incoming.schema
     stored = read_or_empty(spark, table_path, schema)
     touched = incoming.select(partition_col).distinct()
     current = stored.join(touched, partition_col, "left_semi")
     merged = resolve(current.unionByName(incoming))
     merged.write.mode("overwrite").parquet(staging)
+    return current
 
 
 def replace_partitions(
