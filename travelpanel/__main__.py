@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from travelpanel.plans import (
     breaks,
+    completions,
     dashboard,
     extracts,
     intervals,
@@ -35,7 +36,7 @@ from travelpanel.plans import (
 )
 from travelpanel.session import local_session
 
-MODULES = (loads, mart, reports, quality, vaccination, weather, extracts, models, revisions, panel, dashboard, intervals, linkage, sketches, breaks)
+MODULES = (loads, mart, reports, quality, vaccination, weather, extracts, models, revisions, panel, dashboard, intervals, linkage, sketches, breaks, completions)
 
 
 def job_names() -> list[str]:
