@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from travelpanel.llm import language_id
 from travelpanel.llm.language_id import viterbi
 
 
@@ -28,3 +29,14 @@ def test_random_scores():
     for _ in range(2000):
         scores = -np.repeat(draw.uniform(0, 6, (draw.integers(1, 5), 4)), draw.integers(1, 6), axis=0)
         np.testing.assert_allclose(value(scores, viterbi(scores, 12.0), 12.0), best_value(scores, 12.0))
+
+
+def test_texts_without_letters_have_no_language(spark):
+    docs = spark.createDataFrame([(1, "das ist gut"), (2, "½ ² ① 7_"), (3, None), (4, "")], "doc_id long, text string")
+    model = language_id.fit(spark.createDataFrame([("das ist ein Haus", "de"), ("this is a house", "en")] * 5, "text string, lang string"))
+    assert {r["doc_id"]: r["lang_pred"] for r in language_id.identify(docs, model).collect()} == {1: "de", 2: "und", 3: "und", 4: "und"}
+
+
+def test_corpora_without_labels_keep_their_texts(spark):
+    docs = spark.createDataFrame([(1, "das ist gut", None), (2, "½ ²", None)], "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in language_id.keep_identified(docs, language_id.fit(docs)).collect()] == [1]

@@ -10,13 +10,14 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from travelpanel.llm.tasks import bounded_sample, filter_batches, map_batches
 
 UNKNOWN = "und"
-OTHER = re.compile(r"[^\w\s]|[\d_]")
+OTHER = regex.compile(r"[^\p{L}\s]")
 #: First code point of each range of letters, and the script of the range.
 SCRIPTS = (
     (0x0041, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "armenian"),
@@ -196,9 +197,14 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 12.0) -> Da
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, share: float = 0.5, penalty: float = 12.0) -> DataFrame:
-    """The rows of ``docs`` whose text has a main language with at least ``share`` of its letters."""
+    """The rows of ``docs`` whose text has a main language with at least ``share`` of its letters.
+
+    A model that was fitted without labelled texts can't reject a language, so all texts with a letter stay.
+    """
 
     def start():
+        if not model.languages:
+            return lambda texts: [any(map(str.isalpha, text or "")) for text in texts]
         label = Identifier(model, penalty).label
 
         def keep(texts):
