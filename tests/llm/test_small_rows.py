@@ -47,3 +47,10 @@ def test_best_branch_of_a_reply_tree(spark):
     found = {r["leaf_id"]: reply_trees.parse(r["formatted"]) for r in reply_trees.format_branches(nodes, keep=2).collect()}
     assert found == {3: [("user", "q"), ("assistant", "b")], 4: [("user", "q"), ("assistant", "<|end|>"), ("user", "c")]}
     assert [r["leaf_id"] for r in reply_trees.format_branches(nodes).collect()] == [3]
+
+
+def test_a_repeated_reply_has_the_text_that_goes_with_its_parent(spark):
+    # Made-up replies: node 2 comes twice, once without its parent.
+    rows = [(1, 1, None, "user", "q"), (1, 2, None, "assistant", "a stray copy"), (1, 2, 1, "assistant", "the reply")]
+    nodes = spark.createDataFrame(rows, "tree_id long, node_id long, parent_id long, role string, text string").selectExpr("*", "0.0 as score")
+    assert [reply_trees.parse(r["formatted"]) for r in reply_trees.format_branches(nodes).collect()] == [[("user", "q"), ("assistant", "the reply")]]

@@ -90,7 +90,7 @@ def format_branches(nodes: DataFrame, keep: int = 1) -> DataFrame:
     conversation at a time.
     """
     said = nodes.groupBy("tree_id", "node_id").agg(
-        F.min(F.struct("parent_id", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))).alias("said")
+        F.min(F.struct(F.col("parent_id").isNull().alias("top"), "parent_id", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))).alias("said")
     )
     turns = (
         branches(nodes, keep)
