@@ -1,9 +1,10 @@
 """An interpolated modified Kneser-Ney word trigram model, counted in Spark.
 
-The vocabulary is a sorted array of word hashes; a word's place in it is its number, and
-pairs of numbers make up the sorted array of bigrams. Each bigram has a stretch of the
-words seen before it, in order, which makes up the trigrams. Tasks write the arrays in
-pieces to the shared folder, and workers memory-map them to score texts.
+The vocabulary is a sorted array of word hashes; a word's place in it is its number. Each
+first word of a bigram has a stretch of the words that follow it, in order, and each bigram
+a stretch of the words seen before it, which makes up the trigrams. What a count follows from
+isn't stored twice. Each task writes whole files of its own to the shared folder, and workers
+memory-map them to score texts.
 """
 
 from __future__ import annotations
@@ -57,33 +58,115 @@ class Sorted:
         return places, counts
 
 
-class Trigrams(Sorted):
-    """Sorted bigrams, and the words before each with the counts of these trigrams."""
+def _search(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted value in its own stretch of ``values``, which is in order, or -1."""
+    low, last, high = low.copy(), high, high.copy()
+    while (pending := np.flatnonzero(low < high)).size:
+        middle = (low[pending] + high[pending]) // 2
+        less = values[middle] < wanted[pending]
+        low[pending[less]] = middle[less] + 1
+        high[pending[~less]] = middle[~less]
+    found = np.minimum(low, len(values) - 1)
+    return np.where((low < last) & (values[found] == wanted), found, -1)
 
-    def __init__(self, folder: str):
-        super().__init__(folder)
-        names = sorted(n for n in os.listdir(folder) if n.endswith(".keys.npy"))
-        self.pieces = [int(n.split(".")[0]) for n in names]
-        self.ends, self.before, self.times = (
-            [np.load(f"{folder}/{n.replace('.keys', kind)}", mmap_mode="r") for n in names] for kind in (".ends", ".before", ".times")
-        )
-
-    def find_before(self, places: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """How often each word stands before the bigram at each place; places are in order."""
-        out = np.zeros(len(places), np.int64)
+
+def _stretch(ends: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the stretches with these numbers begin and end."""
+    return np.where(at > 0, ends[np.maximum(at, 1) - 1], 0).astype(np.int64), ends[at].astype(np.int64)
+
+
+class Piece:
+    """Bigrams of neighbouring first words, with the words before each and the counts of these trigrams.
+
+    ``repeats`` are the bigrams that other words follow more than once in all, with the number
+    of times (``follow``) and what the discounts take from it (``left``).
+    """
+
+    PARTS = ("first", "first_ends", "second", "ends", "before", "times")
+    CONTEXT = {"repeats": np.uint32, "follow": np.uint32, "left": np.float32}
+
+    def __init__(self, folder: str, number: int):
+        for part in self.PARTS:
+            setattr(self, part, np.load(f"{folder}/{number:08d}.{part}.npy", mmap_mode="r"))
+        for part, kind in self.CONTEXT.items():  # written last, and only where there are any
+            path = f"{folder}/{number:08d}.{part}.npy"
+            setattr(self, part, np.load(path, mmap_mode="r") if os.path.exists(path) else np.zeros(0, kind))
+
+    def find(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.first, first.astype(np.uint32)), len(self.first) - 1)
+        low, high = _stretch(self.first_ends, at)
+        return _search(self.second, low, np.where(self.first[at] == first, high, low), second)
+
+    def kinds(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many different words stand before these bigrams, and how often the last of them does."""
+        low, high = _stretch(self.ends, at)
+        return high - low, self.times[high - 1].astype(np.int64)
+
+    def find_before(self, at: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """How often each word stands before the bigram beside it."""
+        found = _search(self.before, *_stretch(self.ends, at), words)
+        return np.where(found < 0, 0, self.times[found])
+
+    def contexts(self, at: np.ndarray, once: float) -> tuple[np.ndarray, np.ndarray]:
+        """How often any word follows these bigrams, and what the discounts take; ``once`` is taken from a count of 1."""
+        if not len(self.repeats):
+            return np.ones(len(at)), np.full(len(at), once)
+        found = np.minimum(np.searchsorted(self.repeats, at.astype(np.uint32)), len(self.repeats) - 1)
+        hit = self.repeats[found] == at
+        return np.where(hit, self.follow[found], 1), np.where(hit, self.left[found], once)
+
+
+class Trigrams:
+    """All pieces of the model; a bigram's place counts those of earlier pieces too."""
+
+    def __init__(self, folder: str, end: int):
+        self.numbers = sorted(int(n.split(".")[0]) for n in os.listdir(folder) if n.endswith(".first.npy"))
+        self.pieces, self.end = [Piece(folder, n) for n in self.numbers], end
+        self.starts = np.cumsum([0, *(len(p.second) for p in self.pieces)])
+        self.least = np.array([int(p.first[0]) << 32 | int(p.second[0]) for p in self.pieces], np.int64)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of bigrams in order, or -1, and their counts, or 0.
+
+        A bigram counts as often as different words precede it; one that begins a text, as often as it occurs.
+        """
+        places, counts = np.full(len(wanted), -1, np.int64), np.zeros(len(wanted), np.int64)
+        cuts = [*np.searchsorted(wanted, self.least).tolist(), len(wanted)]
+        for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+            if a < b:
+                first = wanted[a:b] >> 32
+                at = self.pieces[k].find(first, wanted[a:b] & 0xFFFFFFFF)
+                kinds, last = self.pieces[k].kinds(np.maximum(at, 0))
+                places[a:b] = np.where(at < 0, -1, at + self.starts[k])
+                counts[a:b] = np.where(at < 0, 0, np.where(first == self.end, last, kinds))
+        return places, counts
+
+    def by_piece(self, places: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray]]:
+        """For places in order: each piece concerned, which of them it holds, and where."""
         cuts = np.searchsorted(places, self.starts).tolist()
         for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
             if a < b:
-                at, before = places[a:b] - self.starts[k], self.before[k]
-                high = self.ends[k][at].astype(np.int64)
-                low, last = np.where(at > 0, self.ends[k][at - 1], 0).astype(np.int64), high.copy()
-                while (pending := np.flatnonzero(low < high)).size:
-                    middle = (low[pending] + high[pending]) // 2
-                    less = before[middle] < words[a:b][pending]
-                    low[pending[less]] = middle[less] + 1
-                    high[pending[~less]] = middle[~less]
-                found = np.minimum(low, len(before) - 1)
-                out[a:b] = np.where((low < last) & (before[found] == words[a:b]), self.times[k][found], 0)
+                yield k, slice(a, b), places[a:b] - self.starts[k]
+
+
+class WordSums:
+    """What is summed up for every word, by its number, in memory-mapped pieces."""
+
+    NAMES = ("total", "ones", "twos", "more", "before")
+
+    def __init__(self, folder: str):
+        pieces = sorted(n.split(".")[0] for n in os.listdir(folder) if n.endswith(".total.npy"))
+        self.arrays = {name: [np.load(f"{folder}/{p}.{name}.npy", mmap_mode="r") for p in pieces] for name in self.NAMES}
+        self.starts = np.cumsum([0, *map(len, self.arrays["total"])])
+
+    def of(self, words: np.ndarray) -> dict[str, np.ndarray]:
+        """The sums of words in order; an unknown word (-1) has none."""
+        out = {name: np.zeros(len(words), np.int64) for name in self.NAMES}
+        cuts = np.searchsorted(words, self.starts).tolist()
+        for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+            if a < b:
+                for name in self.NAMES:
+                    out[name][a:b] = self.arrays[name][k][words[a:b] - self.starts[k]]
         return out
 
 
@@ -100,8 +183,7 @@ def _counted(texts: Iterator[pa.RecordBatch], keys_of, piece_of) -> Iterator[pa.
 
     def out(held: list[np.ndarray]) -> pa.RecordBatch:
         keys, counts = np.unique(np.concatenate(held) if held else np.zeros(0, np.int64), return_counts=True)
-        columns = [pa.array(piece_of(keys), pa.int32()), pa.array(keys), pa.array(counts, pa.int32())]
-        return pa.RecordBatch.from_arrays(columns, ["piece", "key", "n"])
+        return _packed(piece_of(keys), key=keys, n=counts.astype(np.uint32))
 
     held, size = [], 0
     for batch in texts:
@@ -179,14 +261,8 @@ def _edges(words: Sorted, total: int, pieces: int) -> np.ndarray:
 
 def _write(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Sum the counts of a task's pieces and write each piece's arrays, whole or not at all."""
-    found = [[c.to_numpy() for c in b.columns] for b in batches if b.num_rows]
-    if not found:
-        return
-    pieces, keys, counts = (np.concatenate(x) for x in zip(*found, strict=True))
-    del found
-    for piece in np.unique(pieces).tolist():
-        own = pieces == piece
-        k, n = _summed(keys[own], counts[own].astype(np.int64))
+    for piece, keys, counts in _unpacked(batches, np.int64, np.uint32):
+        k, n = _summed(keys, counts.astype(np.int64))
         _save(folder, piece, keys=k, counts=n.astype(np.uint32))
         yield piece, k, n
 
@@ -217,7 +293,6 @@ def train(docs: DataFrame, piece_tokens: int = 4_000_000) -> dict:
     texts = docs.select("text")
     length = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     pieces = max(1, -(-length // (6 * piece_tokens)))
-    schema = "piece int, key long, n int"
 
     def word_piece(keys):
         return ((keys.astype(float) + 2.0**63) * (pieces / 2.0**64)).astype(np.int64).clip(0, pieces - 1)
@@ -226,8 +301,8 @@ def train(docs: DataFrame, piece_tokens: int = 4_000_000) -> dict:
         for piece, _, n in _write(f"{folder}/words", batches):
             yield _arrays(piece=[piece], kinds=[len(n)], total=[n.sum()])
 
-    words = texts.mapInArrow(lambda b: _counted(b, np.concatenate, word_piece), schema)
-    sizes = words.repartition(pieces, "piece").mapInArrow(write_words, "piece long, kinds long, total long").collect()
+    words = texts.mapInArrow(lambda b: _counted(b, np.concatenate, word_piece), "piece int, key binary, n binary")
+    sizes = words.repartitionById(pieces, F.col("piece")).mapInArrow(write_words, "piece long, kinds long, total long").collect()
     kinds, total = sum(r["kinds"] for r in sizes), sum(r["total"] for r in sizes)
 
     end = kinds - 1  # the end sorts last
@@ -254,91 +329,83 @@ def train(docs: DataFrame, piece_tokens: int = 4_000_000) -> dict:
             yield out(held)
 
     def write_trigrams(batches):
-        """A bigram counts as often as different words precede it; one that begins a text, as often as it occurs."""
+        """Write each piece, and send the sums of its words to where all sums of a word meet."""
         for piece, keys, before, n in _unpacked(batches, np.int64, np.uint32, np.uint32):
             keys, at, before, times = _trigrams(keys, before.astype(np.int64), n.astype(np.int64))
-            first, second = keys >> 32, keys & 0xFFFFFFFF
-            n = np.where(first == end, np.add.reduceat(times, np.flatnonzero(np.r_[True, at[1:] != at[:-1]])), np.bincount(at))
-            ends = np.cumsum(np.bincount(at)).astype(np.uint32)
-            _save(f"{folder}/pairs", piece, counts=_narrow(n), ends=ends, before=before.astype(np.uint32), times=_narrow(times), keys=keys)
+            first, second, kinds_before = keys >> 32, keys & 0xFFFFFFFF, np.bincount(at)
+            n = np.where(first == end, np.add.reduceat(times, np.flatnonzero(np.r_[True, at[1:] != at[:-1]])), kinds_before)
             starts = np.flatnonzero(np.r_[True, first[1:] != first[:-1]])
-            sums = [np.add.reduceat(x, starts, dtype=np.int64) for x in (n, n == 1, n == 2, n >= 3)]
-            zero = np.zeros(len(starts), np.int64)
-            yield _arrays(word=first[starts], total=sums[0], ones=sums[1], twos=sums[2], more=sums[3], before=zero)
-            after, kinds_before = np.unique(second, return_counts=True)
-            zero = np.zeros(len(after), np.int64)
-            yield _arrays(word=after, total=zero, ones=zero, twos=zero, more=zero, before=kinds_before)
-            times = times[first[at] != end]
-            often = np.r_[[np.bincount(np.minimum(x, 5), minlength=6)[1:5] for x in (n, times)]].ravel()
-            yield _arrays(word=-np.arange(1, 9), total=often, ones=[0] * 8, twos=[0] * 8, more=[0] * 8, before=[0] * 8)
-
-    names = ("total", "ones", "twos", "more", "before")
-    stats = (
+            inner = times[first[at] != end]
+            _save(
+                f"{folder}/pairs", piece, second=second.astype(np.uint32), ends=np.cumsum(kinds_before).astype(np.uint32),
+                before=before.astype(np.uint32), times=_narrow(times), first_ends=np.r_[starts[1:], len(first)].astype(np.uint32),
+                often=np.array([np.bincount(np.minimum(x, 5), minlength=6)[1:5] for x in (n, inner)]), first=first[starts].astype(np.uint32),
+            )
+            words, own = np.unique(np.r_[first[starts], second], return_inverse=True)
+            sums = {name: np.zeros(len(words), np.uint32) for name in WordSums.NAMES}
+            for name, x in zip(WordSums.NAMES, (n, n == 1, n == 2, n >= 3), strict=False):
+                sums[name][own[: len(starts)]] = np.add.reduceat(x, starts, dtype=np.int64)
+            sums["before"] = np.bincount(own[len(starts) :], minlength=len(words)).astype(np.uint32)
+            yield _packed(words * pieces // kinds, word=words, **sums)
+
+    def write_sums(batches):
+        """Write the sums of a stretch of words; returns how many words follow 1, 2, 3, 4, and 3 or more others, and all pairs."""
+        for piece, words, *sums in _unpacked(batches, np.int64, *[np.uint32] * len(WordSums.NAMES)):
+            start, stop = (-(-p * kinds // pieces) for p in (piece, piece + 1))
+            whole = {name: np.bincount(words - start, x, stop - start).astype(np.uint32) for name, x in zip(WordSums.NAMES, sums, strict=True)}
+            _save(f"{folder}/stats", piece, **whole)
+            low = np.bincount(np.minimum(whole["before"], 5), minlength=6)
+            yield _arrays(**{f"n{k}": [low[k]] for k in range(1, 5)}, more=[low[3:].sum()], pairs=[whole["before"].sum(dtype=np.int64)])
+
+    found = (
         texts.mapInArrow(count_trigrams, "piece int, key binary, before binary, n binary")
-        .repartition(pieces, "piece")
-        .mapInArrow(write_trigrams, "word long, " + ", ".join(f"{n} long" for n in names))
-        .groupBy("word")
-        .agg(*(F.sum(n).alias(n) for n in names))
-        .repartition(pieces, F.floor(F.greatest("word", F.lit(0)) * pieces / max(kinds, 1)))
+        .repartitionById(pieces, F.col("piece"))
+        .mapInArrow(write_trigrams, "piece int, word binary, " + ", ".join(f"{n} binary" for n in WordSums.NAMES))
+        .repartitionById(pieces, F.col("piece"))
+        .mapInArrow(write_sums, "n1 long, n2 long, n3 long, n4 long, more long, pairs long")
+        .groupBy()
+        .sum()
+        .first()
     )
-    for name in names:
-        np.lib.format.open_memmap(f"{folder}/stats/{name}.npy", "w+", np.uint32, (max(kinds, 1),)).flush()
-
-    def write_stats(batches):
-        """Each word's sums go to its place; what is left are sums over all words."""
-        arrays = {n: np.load(f"{folder}/stats/{n}.npy", mmap_mode="r+") for n in names}
-        for batch in batches:
-            columns = {n: batch.column(n).to_numpy() for n in ("word", *names)}
-            word = columns["word"]
-            for name in names:
-                arrays[name][word[word >= 0]] = columns[name][word >= 0]
-            low = np.bincount(np.minimum(columns["before"][word >= 0], 5), minlength=6)[1:5]
-            more = (columns["before"] >= 3).sum()
-            yield _arrays(kind=[*word[word < 0], 1, 2, 3, 4, 5, 0], n=[*columns["total"][word < 0], *low, more, columns["before"].sum()])
-        for array in arrays.values():
-            array.flush()
-
-    found = {r["kind"]: r["n"] for r in stats.mapInArrow(write_stats, "kind long, n long").groupBy("kind").agg(F.sum("n").alias("n")).collect()}
-    top = discounts(found.get(-k, 0) for k in range(5, 9))
-    _write_contexts(spark, folder, pieces, end, found.get(0, 0), top)
+    *singles, more, pairs = (x or 0 for x in found)
+    often = sum((np.load(f"{folder}/pairs/{n}") for n in os.listdir(f"{folder}/pairs") if n.endswith(".often.npy")), np.zeros((2, 4), np.int64))
+    top = discounts(often[1].tolist())
+    _write_contexts(spark, folder, pieces, end, top)
     # What the discounts of the lowest order free is shared evenly by all words.
-    low = discounts(found.get(k, 0) for k in range(1, 5))
-    times = [found.get(1, 0), found.get(2, 0), found.get(5, 0)]
+    low = discounts(singles)
     return {
-        "folder": folder, "tokens": total, "words": kinds, "pairs": found.get(0, 0),
-        "top": top, "high": discounts(found.get(-k, 0) for k in range(1, 5)), "low": low,
-        "spare": float(low[1:] @ times) / found[0] if found.get(0) else 1.0,
+        "folder": folder, "tokens": total, "words": kinds, "pairs": pairs, "top": top, "high": discounts(often[0].tolist()), "low": low,
+        "spare": float(low[1:] @ [singles[0], singles[1], more]) / pairs if pairs else 1.0,
     }
 
 
-def _write_contexts(spark: SparkSession, folder: str, pieces: int, end: int, pairs: int, off: np.ndarray) -> None:
-    """For each bigram, how many words follow it and what the discounts ``off`` take from their counts."""
-    for name, kind in (("follow", np.uint32), ("left", np.float32)):
-        np.lib.format.open_memmap(f"{folder}/stats/{name}.npy", "w+", kind, (max(pairs, 1),)).flush()
+def _write_contexts(spark: SparkSession, folder: str, pieces: int, end: int, off: np.ndarray) -> None:
+    """For each bigram that words follow more than once, how often they do and what the discounts ``off`` take from their counts."""
 
     def contexts(batches):
-        model = Trigrams(f"{folder}/pairs")
-        for piece in (p for batch in batches for p in batch.column(0).to_pylist() if p in model.pieces):
-            k = model.pieces.index(piece)
-            word = np.repeat(model.keys[k] >> 32, np.diff(model.ends[k].astype(np.int64), prepend=0))
+        model = Trigrams(f"{folder}/pairs", end)
+        for number in (p for batch in batches for p in batch.column(0).to_pylist() if p in model.numbers):
+            own = model.pieces[model.numbers.index(number)]
+            word = np.repeat(np.repeat(own.first, np.diff(own.first_ends, prepend=0)), np.diff(own.ends, prepend=0)).astype(np.int64)
             inner = word != end
-            n = model.times[k][inner]
-            keys, at = np.unique(model.before[k][inner].astype(np.int64) << 32 | word[inner], return_inverse=True)
-            places = model.find(keys)[0]
+            n = own.times[inner]
+            keys, at = np.unique(own.before[inner].astype(np.int64) << 32 | word[inner], return_inverse=True)
             follow, left = np.bincount(at, n, len(keys)), np.bincount(at, off[np.minimum(n, 3)], len(keys))
-            yield _packed(places * pieces // max(pairs, 1), place=places, follow=follow.astype(np.uint32), left=left)
+            for k, held, places in model.by_piece(model.find(keys)[0]):
+                kinds, last = model.pieces[k].kinds(places)
+                again = (kinds > 1) | (last > 1)  # occurs more than once, so as many words follow
+                to = np.full(int(again.sum()), model.numbers[k])
+                yield _packed(to, place=places[again], follow=follow[held][again].astype(np.uint32), left=left[held][again])
 
     def write(batches):
-        arrays = [np.load(f"{folder}/stats/{n}.npy", mmap_mode="r+") for n in ("follow", "left")]
         for piece, places, *sums in _unpacked(batches, np.int64, np.uint32, np.float64):
             places, at = np.unique(places, return_inverse=True)
-            for array, x in zip(arrays, sums, strict=True):
-                array[places] = np.bincount(at, x)
-                array.flush()
+            follow, left = (np.bincount(at, x) for x in sums)
+            _save(f"{folder}/pairs", piece, repeats=places.astype(np.uint32), follow=follow.astype(np.uint32), left=left.astype(np.float32))
             yield _arrays(piece=[piece])
 
     rows = spark.range(0, pieces, 1, pieces).mapInArrow(contexts, "piece int, place binary, follow binary, left binary")
-    rows.repartition(pieces, "piece").mapInArrow(write, "piece long").count()
+    rows.repartitionById(pieces, F.col("piece")).mapInArrow(write, "piece long").count()
 
 
 def _numbered(texts: list[np.ndarray], vocabulary: Sorted, end: int) -> tuple[np.ndarray, ...]:
@@ -362,9 +429,8 @@ class Scorer:
 
     def __init__(self, model: dict):
         self.model = model
-        self.words, self.trigrams = Sorted(f"{model['folder']}/words"), Trigrams(f"{model['folder']}/pairs")
-        names = ("total", "ones", "twos", "more", "before", "follow", "left")
-        self.stats = {n: np.load(f"{model['folder']}/stats/{n}.npy", mmap_mode="r") for n in names}
+        self.words, self.trigrams = Sorted(f"{model['folder']}/words"), Trigrams(f"{model['folder']}/pairs", model["words"] - 1)
+        self.sums = WordSums(f"{model['folder']}/stats")
 
     def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, ...]:
         """For each text: tokens, known tokens, log10 by word counts alone, log10 by the model."""
@@ -382,25 +448,29 @@ class Scorer:
 
     def _trigram(self, context: np.ndarray, places: np.ndarray, earlier: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """The lower order alone where the two words before were never seen together, or are not two."""
-        follow, left = (np.where(context < 0, 0, self.stats[n][np.maximum(context, 0)]).astype(float) for n in ("follow", "left"))
+        known, back = np.unique(context, return_inverse=True)
+        follow, left = np.zeros(len(known)), np.zeros(len(known))
+        for k, own, at in self.trigrams.by_piece(known):
+            follow[own], left[own] = self.trigrams.pieces[k].contexts(at, self.model["top"][1])
+        follow, left = follow[back], left[back]
         seen = np.flatnonzero((follow > 0) & (places >= 0))
         seen = seen[np.argsort(places[seen], kind="stable")]
         n = np.zeros(len(places), np.int64)
-        n[seen] = self.trigrams.find_before(places[seen], earlier[seen])
+        for k, own, at in self.trigrams.by_piece(places[seen]):
+            n[seen[own]] = self.trigrams.pieces[k].find_before(at, earlier[seen[own]])
         return np.where(follow > 0, (n - self.model["top"][np.minimum(n, 3)] + left * lower) / np.maximum(follow, 1), lower)
 
     def _bigram(self, before: np.ndarray, ids: np.ndarray, n: np.ndarray) -> np.ndarray:
-        lower = self._unigram(ids)
-        context = np.maximum(before, 0)
-        total, ones, twos, more = (np.where(before < 0, 0, self.stats[n][context]).astype(float) for n in ("total", "ones", "twos", "more"))
+        words, back = np.unique(np.r_[before, ids], return_inverse=True)
+        sums, context = self.sums.of(words), back[: len(before)]
+        lower = self._unigram(sums["before"][back[len(before) :]])
         off = self.model["high"]
-        left = off[1] * ones + off[2] * twos + off[3] * more
+        total, left = sums["total"][context], (off[1] * sums["ones"] + off[2] * sums["twos"] + off[3] * sums["more"])[context]
         seen = total > 0
         return np.where(seen, (n - off[np.minimum(n, 3)] + left * lower) / np.where(seen, total, 1), lower)
 
-    def _unigram(self, ids: np.ndarray) -> np.ndarray:
+    def _unigram(self, n: np.ndarray) -> np.ndarray:
         """By the number of different words seen before a word; the rest is shared by all words and one unseen."""
-        n = np.where(ids < 0, 0, self.stats["before"][np.maximum(ids, 0)]).astype(np.int64)
         off = self.model["low"]
         return (n - off[np.minimum(n, 3)]) / max(self.model["pairs"], 1) + self.model["spare"] / (self.model["words"] + 1)
 
