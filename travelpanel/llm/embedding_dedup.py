@@ -33,7 +33,7 @@ class Codebook:
         self.codes = [_means(rest[:, a:b], codes, draw) for a, b in zip(self.cuts, self.cuts[1:], strict=False)]
 
     def nearest(self, vectors: np.ndarray) -> np.ndarray:
-        return _distances(vectors, self.coarse).argmin(axis=1)
+        return _nearest(vectors, self.coarse)
 
     def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of the vectors' residuals, and how far each coded vector is from the true one."""
@@ -60,10 +60,16 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a**2).sum(axis=1)[:, None] - 2 * a @ b.T + (b**2).sum(axis=1), 0)
 
 
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each point's nearest centre, the first of several; a thousand points at a time."""
+    parts = [_distances(points[at : at + 1000], centres).argmin(axis=1) for at in range(0, len(points), 1000)]
+    return np.concatenate(parts) if parts else np.zeros(0, np.int64)
+
+
 def _means(points: np.ndarray, count: int, draw: np.random.Generator, steps: int = 8) -> np.ndarray:
     centres = points[draw.choice(len(points), min(count, len(points)), replace=False)]
     for _ in range(steps):
-        own = _distances(points, centres).argmin(axis=1)
+        own = _nearest(points, centres)
         size = np.bincount(own, minlength=len(centres))
         total = np.zeros_like(centres)
         np.add.at(total, own, points)
@@ -92,14 +98,25 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.array(column.to_pylist(), float).reshape(len(column), -1)
 
 
+def lists_in_reach(units: np.ndarray, coarse: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's own list, and which lists (vectors x lists) may hold another within ``reach``.
+
+    All members of a list lie on its centre's side of the plane halfway to any other centre, so
+    a list is out of reach if the plane between its centre and the vector's own one is.
+    """
+    away = _distances(units, coarse)
+    own = away.argmin(axis=1)
+    apart = np.sqrt(_distances(coarse, coarse))
+    # The plane is (away - least) / (2 apart) from the vector.
+    return own, away - away.min(axis=1, keepdims=True) <= 2 * reach * apart[own] + 1e-9
+
+
 def _deal(book: Codebook, reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each vector once for its own list, and once as a query for every list in reach."""
-    for batch in batches:
+    for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):
         units = _matrix(batch.column("unit"))
-        away = np.sqrt(_distances(units, book.coarse))
-        own = away.argmin(axis=1)
-        # A vector y within reach of x has its nearest centre c at |x - c| <= |x - own| + 2 reach.
-        row, to = np.nonzero(away <= away.min(axis=1, keepdims=True) + 2 * reach + 1e-9)
+        own, near = lists_in_reach(units, book.coarse, reach)
+        row, to = np.nonzero(near)
         rows, lists = np.r_[np.arange(len(units)), row], np.r_[own, to]
         query = np.r_[np.zeros(len(units), bool), np.ones(len(row), bool)]
         taken = batch.take(pa.array(rows))
@@ -151,7 +168,7 @@ def _forest(seekers: np.ndarray, members: np.ndarray, s: np.ndarray, m: np.ndarr
 
 
 def link_embeddings(
-    rows: DataFrame, least: float = 0.98, lists: int = 64, parts: int = 8, codes: int = 64, bound: int = 20_000, block: int = 4_000
+    rows: DataFrame, least: float = 0.98, lists: int = 64, parts: int = 8, codes: int = 64, bound: int = 20_000, block: int = 4_000, size: int = 200
 ) -> DataFrame:
     """One row per row of ``rows`` (``vec_id``, ``embedding``, ``label``): links and component.
 
@@ -159,19 +176,21 @@ def link_embeddings(
     ``n_links``, ``component_id`` (the smallest vec_id reachable) and ``kept`` (whether that is
     the row itself). Vectors that can't link have none. Equal vectors are
     compared once. The codebook is fitted on about ``bound`` vectors; every vector is
-    indexed. Lists are compared in blocks of about ``block`` members.
+    indexed. There is a list for every ``size`` vectors, but at least ``lists`` and at most one for
+    every 20 vectors of the sample. Lists are compared in blocks of about ``block`` members.
     """
     units = unit_vectors(rows)
     same = units.groupBy("label", "unit").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     distinct = materialize(same.select("vec_id", "label", "unit", "copies"))
     found = None
     reach = float(np.sqrt(max(0.0, 2 - 2 * least)))
-    for size in [r[0] for r in distinct.select(F.size("unit")).distinct().collect()]:  # one index for each dimension
-        own = distinct.where(F.size("unit") == size)
+    for width in [r[0] for r in distinct.select(F.size("unit")).distinct().collect()]:  # one index for each dimension
+        own = distinct.where(F.size("unit") == width)
         sample = bounded_sample(own.select("vec_id", "unit"), "vec_id", bound).toArrow()
         if not len(sample):
             continue
-        book = Codebook(_matrix(sample["unit"].combine_chunks()), lists, parts, codes)
+        wanted = max(lists, min(own.count() // size, bound // 20))
+        book = Codebook(_matrix(sample["unit"].combine_chunks()), wanted, parts, codes)
         dealt = own.mapInArrow(partial(_deal, book, reach), "vec_id long, label int, unit array<double>, copies long, list int, query boolean")
         sizes = own.mapInArrow(partial(_own_list, book), "label int, list int").groupBy("label", "list").count()
         blocks = sizes.select("label", "list", F.ceil(F.col("count") / block).cast("int").alias("blocks"))
