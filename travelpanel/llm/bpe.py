@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from travelpanel.llm.tasks import map_batches, shared_folder
+from travelpanel.session import materialize
 
 #: The split pattern of byte-level BPE vocabularies of this kind.
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -312,10 +313,22 @@ class _Recent(dict):
 
 
 def frequent_words(docs: DataFrame, count: int) -> list[str]:
-    """The ``count`` most frequent words of all texts, as they stand between spaces."""
+    """The most frequent words of all texts, up to ``count``, as they stand between spaces.
+
+    Frequencies fall into steps of about 9 %. How many words each step holds tells how
+    many steps there is room for, so only the words taken go to the driver, however many
+    tasks there are. Words that occur once are left out.
+    """
     words = docs.select(F.explode(F.split("text", " ")).alias("word")).where("length(word) between 1 and 64")
-    best = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(count)
-    return [r["word"] for r in best.collect()]
+    counted = words.groupBy("word").count().where("count > 1")
+    stepped = materialize(counted.select("word", F.floor(8 * F.log2("count")).alias("step")))
+    least, room = None, count
+    for step, size in stepped.groupBy("step").count().orderBy(F.desc("step")).collect():  # some hundred steps at most
+        room -= size
+        if room < 0:
+            break
+        least = step
+    return [] if least is None else [r["word"] for r in stepped.where(F.col("step") >= least).collect()]
 
 
 def build_lexicon(docs: DataFrame, tokenizer: str, count: int = 50_000) -> str:
