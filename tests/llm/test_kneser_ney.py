@@ -52,3 +52,20 @@ def test_scores_equal_a_plain_model(spark, piece_tokens):
     found = kneser_ney.score(spark.createDataFrame(list(enumerate(held)), "doc_id long, text string"), model).collect()
     got = [r["score"] for r in sorted(found, key=lambda r: r["doc_id"])]
     np.testing.assert_allclose(got, plain_scores(texts, held), rtol=1e-5)
+
+
+def test_tokens_are_words_between_ascii_spaces_hashed_once_each(monkeypatch):
+    texts = ["The cat\x0b THE\tcat ", None, " \n", "", "\r\n\u00c9t\u00c9 the\u00a0cat\x1cthe\x00 end", "cat"]
+    split = [[*(t or "").encode().lower().split(), b""] for t in texts]
+    hashed, plain = [], kneser_ney.xxhash.xxh64_intdigest
+    monkeypatch.setattr(kneser_ney.xxhash, "xxh64_intdigest", lambda w: hashed.append(w) or plain(w))
+    hashes, now, before, earlier, starts = kneser_ney.tokens(texts)
+    assert sorted(hashed) == sorted({w for words in split for w in words})
+
+    def hash_of(word: bytes) -> int:
+        return int(np.uint64(plain(word)).view(np.int64)) if word else int(kneser_ney.END)
+
+    padded = [[b"", b"", *words] for words in split]
+    for places, back in ((now, 0), (before, 1), (earlier, 2)):
+        assert hashes[places].tolist() == [hash_of(w[k - back]) for w in padded for k in range(2, len(w))]
+    assert starts.tolist() == np.cumsum([0, *map(len, split[:-1])]).tolist()

@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +27,27 @@ END = np.iinfo(np.int64).max
 AT_ONCE = 3_000_000
 
 
-def tokens(text: str | None) -> np.ndarray:
-    """Hashes of a text's words, A-Z in lower case, and the end."""
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    hashes = np.empty(len(words) + 1, np.uint64)
-    hashes[:-1] = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    hashes[-1] = END
-    return hashes.view(np.int64)
+def tokens(texts: list[str | None]) -> tuple[np.ndarray, ...]:
+    """Hashes of the different words of all texts, A-Z in lower case, in order; the last is the end.
+
+    Then, for each token, the places among them of its word, of the word before and of the one before
+    that, and last the number of each text's first token. What comes before a text is the end.
+    """
+    spaced = pa.array([f"{t or ''} " for t in texts], pa.large_string())  # the space leaves an empty word at the end
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_ltrim_whitespace(spaced)))
+    words = split.flatten().dictionary_encode()
+    different = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, different), np.uint64, len(different)).view(np.int64)
+    hashes[different.index(b"")] = END
+    order = np.argsort(hashes)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    now, starts = place[words.indices.to_numpy()], split.offsets.to_numpy()[:-1]
+    before = np.roll(now, 1)
+    before[starts] = len(order) - 1
+    earlier = np.roll(before, 1)
+    earlier[starts] = len(order) - 1
+    return hashes[order], now, before, earlier, starts
 
 
 class Sorted:
@@ -87,7 +102,7 @@ class Piece:
 
     def __init__(self, folder: str, number: int):
         for part in self.PARTS:
-            setattr(self, part, np.load(f"{folder}/{number:08d}.{part}.npy", mmap_mode="r"))
+            setattr(self, part, np.asarray(np.load(f"{folder}/{number:08d}.{part}.npy", mmap_mode="r")))  # still mapped, but quicker to index
         for part, kind in self.CONTEXT.items():  # written last, and only where there are any
             path = f"{folder}/{number:08d}.{part}.npy"
             setattr(self, part, np.load(path, mmap_mode="r") if os.path.exists(path) else np.zeros(0, kind))
@@ -160,40 +175,43 @@ class WordSums:
         self.starts = np.cumsum([0, *map(len, self.arrays["total"])])
 
     def of(self, words: np.ndarray) -> dict[str, np.ndarray]:
-        """The sums of words in order; an unknown word (-1) has none."""
+        """The sums of words in order; unknown words (-1) among them have none."""
         out = {name: np.zeros(len(words), np.int64) for name in self.NAMES}
-        cuts = np.searchsorted(words, self.starts).tolist()
+        known = np.flatnonzero(words >= 0)
+        cuts = np.searchsorted(words[known], self.starts).tolist()
         for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
             if a < b:
                 for name in self.NAMES:
-                    out[name][a:b] = self.arrays[name][k][words[a:b] - self.starts[k]]
+                    out[name][known[a:b]] = self.arrays[name][k][words[known[a:b]] - self.starts[k]]
         return out
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, with the sums of their counts."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
     return keys[starts], np.add.reduceat(counts[order], starts) if len(keys) else counts
 
 
-def _counted(texts: Iterator[pa.RecordBatch], keys_of, piece_of) -> Iterator[pa.RecordBatch]:
-    """Counts of the keys of all texts of a task, a few million tokens at a time."""
+def _counted(texts: Iterator[pa.RecordBatch], piece_of) -> Iterator[pa.RecordBatch]:
+    """Counts of the words of all texts of a task, a few million at a time."""
 
-    def out(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(held) if held else np.zeros(0, np.int64), return_counts=True)
+    def out(held: list[tuple]) -> pa.RecordBatch:
+        keys, counts = _summed(*(np.concatenate(x) for x in zip(*held, strict=True)))
         return _packed(piece_of(keys), key=keys, n=counts.astype(np.uint32))
 
     held, size = [], 0
     for batch in texts:
         for at in range(0, batch.num_rows, 1000):
-            held.append(keys_of([tokens(t) for t in batch.column(0).slice(at, 1000).to_pylist()]))
-            size += len(held[-1])
+            hashes, now, *_ = tokens(batch.column(0).slice(at, 1000).to_pylist())
+            held.append((hashes, np.bincount(now, minlength=len(hashes))))
+            size += len(hashes)
             if size >= AT_ONCE:
                 yield out(held)
                 held, size = [], 0
-    yield out(held)
+    if held:
+        yield out(held)
 
 
 def _save(folder: str, piece: int, **arrays: np.ndarray) -> None:
@@ -301,7 +319,7 @@ def train(docs: DataFrame, piece_tokens: int = 4_000_000) -> dict:
         for piece, _, n in _write(f"{folder}/words", batches):
             yield _arrays(piece=[piece], kinds=[len(n)], total=[n.sum()])
 
-    words = texts.mapInArrow(lambda b: _counted(b, np.concatenate, word_piece), "piece int, key binary, n binary")
+    words = texts.mapInArrow(lambda b: _counted(b, word_piece), "piece int, key binary, n binary")
     sizes = words.repartitionById(pieces, F.col("piece")).mapInArrow(write_words, "piece long, kinds long, total long").collect()
     kinds, total = sum(r["kinds"] for r in sizes), sum(r["total"] for r in sizes)
 
@@ -319,9 +337,10 @@ def train(docs: DataFrame, piece_tokens: int = 4_000_000) -> dict:
         held, size = [], 0
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
-                _, ids, before, earlier = _numbered([tokens(t) for t in batch.column(0).slice(at, 1000).to_pylist()], vocabulary, end)
-                held.append((before << 32 | ids, earlier, np.ones(len(ids), np.int64)))
-                size += len(ids)
+                hashes, now, before, earlier, _ = tokens(batch.column(0).slice(at, 1000).to_pylist())
+                numbers, _ = vocabulary.find(hashes)
+                held.append((numbers[before] << 32 | numbers[now], numbers[earlier], np.ones(len(now), np.int64)))
+                size += len(now)
                 if size >= AT_ONCE:
                     yield out(held)
                     held, size = [], 0
@@ -408,22 +427,6 @@ def _write_contexts(spark: SparkSession, folder: str, pieces: int, end: int, off
     rows.repartitionById(pieces, F.col("piece")).mapInArrow(write, "piece long").count()
 
 
-def _numbered(texts: list[np.ndarray], vocabulary: Sorted, end: int) -> tuple[np.ndarray, ...]:
-    """Counts and numbers of the words of all texts, and the numbers of the word before each and the one before that.
-
-    Numbers of unknown words are -1. What comes before a text is the end.
-    """
-    hashes, back = np.unique(np.concatenate(texts), return_inverse=True)
-    places, counts = vocabulary.find(hashes)
-    ids = places[back]
-    starts = np.cumsum([0, *map(len, texts[:-1])])
-    before = np.roll(ids, 1)
-    before[starts] = end
-    earlier = np.roll(before, 1)
-    earlier[starts] = end
-    return counts[back], ids, before, earlier
-
-
 class Scorer:
     """Log-probabilities of texts under a trained model."""
 
@@ -434,40 +437,45 @@ class Scorer:
 
     def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, ...]:
         """For each text: tokens, known tokens, log10 by word counts alone, log10 by the model."""
-        split = [tokens(t) for t in texts]
-        starts = np.cumsum([0, *map(len, split[:-1])])
-        counts, ids, before, earlier = _numbered(split, self.words, self.model["words"] - 1)
+        hashes, now, before, earlier, starts = tokens(texts)
+        words, counts = self.words.find(hashes)
         base = np.log10((counts + 0.1) / (self.model["tokens"] + 0.1 * (self.model["words"] + 1)))
-        keys, back = np.unique(np.where((before < 0) | (ids < 0), -1, before << 32 | ids), return_inverse=True)
-        places, n = (x[back] for x in self.trigrams.find(keys))
-        context = np.roll(places, 1)  # the bigram of the two words before
-        context[starts] = -1
-        model = np.log10(self._trigram(context, places, earlier, self._bigram(before, ids, n)))
-        sums = [np.add.reduceat(x, starts) for x in ((counts > 0).astype(np.int64), base, model)]
-        return np.array([len(s) for s in split]), *sums
-
-    def _trigram(self, context: np.ndarray, places: np.ndarray, earlier: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """The lower order alone where the two words before were never seen together, or are not two."""
-        known, back = np.unique(context, return_inverse=True)
-        follow, left = np.zeros(len(known)), np.zeros(len(known))
-        for k, own, at in self.trigrams.by_piece(known):
-            follow[own], left[own] = self.trigrams.pieces[k].contexts(at, self.model["top"][1])
-        follow, left = follow[back], left[back]
-        seen = np.flatnonzero((follow > 0) & (places >= 0))
-        seen = seen[np.argsort(places[seen], kind="stable")]
-        n = np.zeros(len(places), np.int64)
-        for k, own, at in self.trigrams.by_piece(places[seen]):
-            n[seen[own]] = self.trigrams.pieces[k].find_before(at, earlier[seen[own]])
-        return np.where(follow > 0, (n - self.model["top"][np.minimum(n, 3)] + left * lower) / np.maximum(follow, 1), lower)
-
-    def _bigram(self, before: np.ndarray, ids: np.ndarray, n: np.ndarray) -> np.ndarray:
-        words, back = np.unique(np.r_[before, ids], return_inverse=True)
-        sums, context = self.sums.of(words), back[: len(before)]
-        lower = self._unigram(sums["before"][back[len(before) :]])
-        off = self.model["high"]
-        total, left = sums["total"][context], (off[1] * sums["ones"] + off[2] * sums["twos"] + off[3] * sums["more"])[context]
+        # Bigrams are looked up once each, in order.
+        both = before << 32 | now
+        order = np.argsort(both)
+        new = np.diff(both[order], prepend=-1) > 0
+        own = np.empty(len(both), np.int64)
+        own[order] = np.cumsum(new) - 1
+        pairs = order[new]
+        places, lower, follow, left = self._bigrams(words, before[pairs], now[pairs])
+        context = np.roll(own, 1)  # the bigram of the two words before
+        follow, left = follow[context], left[context]
+        follow[starts] = 0
+        seen = order[(follow[order] > 0) & (places[own[order]] >= 0)]
+        n = np.zeros(len(own), np.int64)
+        for k, held, at in self.trigrams.by_piece(places[own[seen]]):
+            n[seen[held]] = self.trigrams.pieces[k].find_before(at, words[earlier[seen[held]]])
+        # The lower order alone where the two words before were never seen together, or are not two.
+        lower = lower[own]
+        model = np.log10(np.where(follow > 0, (n - self.model["top"][np.minimum(n, 3)] + left * lower) / np.maximum(follow, 1), lower))
+        sums = [np.add.reduceat(x, starts) for x in ((counts > 0).astype(np.int64)[now], base[now], model)]
+        return np.diff(starts, append=len(now)), *sums
+
+    def _bigrams(self, words: np.ndarray, before: np.ndarray, now: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For bigrams in order, made of places in ``words``: where the model has them, or -1; their probability;
+        how often any word follows them, and what the discounts take from that."""
+        places, n = np.full(len(now), -1, np.int64), np.zeros(len(now), np.int64)
+        known = np.flatnonzero((words[before] >= 0) & (words[now] >= 0))
+        places[known], n[known] = self.trigrams.find(words[before[known]] << 32 | words[now[known]])
+        follow, left = np.zeros(len(now)), np.zeros(len(now))
+        found = np.flatnonzero(places >= 0)
+        for k, held, at in self.trigrams.by_piece(places[found]):
+            follow[found[held]], left[found[held]] = self.trigrams.pieces[k].contexts(at, self.model["top"][1])
+        sums, off = self.sums.of(words), self.model["high"]
+        lower = self._unigram(sums["before"])[now]
+        total, spare = sums["total"][before], (off[1] * sums["ones"] + off[2] * sums["twos"] + off[3] * sums["more"])[before]
         seen = total > 0
-        return np.where(seen, (n - off[np.minimum(n, 3)] + left * lower) / np.where(seen, total, 1), lower)
+        return places, np.where(seen, (n - off[np.minimum(n, 3)] + spare * lower) / np.where(seen, total, 1), lower), follow, left
 
     def _unigram(self, n: np.ndarray) -> np.ndarray:
         """By the number of different words seen before a word; the rest is shared by all words and one unseen."""
