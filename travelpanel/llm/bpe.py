@@ -14,9 +14,11 @@ import os
 from collections.abc import Iterable
 from hashlib import sha256
 from heapq import heappop, heappush
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -220,8 +222,8 @@ class Lexicon:
         found.edges = np.repeat(np.arange(len(found.first) - 1), np.diff(found.first)) << 8 | found.byte
         return found
 
-    def find(self, words: list[str]) -> list[list[int] | None]:
-        """Token ids of each word, or None; all words walk the automaton side by side."""
+    def find(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Which words it has, and their numbers; all words walk the automaton side by side."""
         coded = [w.encode("utf-8", "surrogatepass") for w in words]
         sizes = np.array([len(c) for c in coded], np.int64)
         text = np.frombuffer(b"".join(coded) + b"\0", np.uint8)
@@ -238,10 +240,7 @@ class Lexicon:
             step += 1
             going = going[(state[going] >= 0) & (sizes[going] > step)]
         known = (state >= 0) & (self.final[np.maximum(state, 0)] == 1)
-        return [
-            self.ids[self.offsets[n] : self.offsets[n + 1]].tolist() if k else None
-            for k, n in zip(known.tolist(), number.tolist(), strict=True)
-        ]
+        return known, number[known]
 
 
 def _mapped(path: str) -> np.ndarray:
@@ -249,67 +248,99 @@ def _mapped(path: str) -> np.ndarray:
     return array if array.size else np.zeros(0, array.dtype)
 
 
-class Encoder:
-    """Encodes whole texts; keeps the ids of up to ``words`` recent words."""
+def _taken(ids: np.ndarray, ends: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists with these numbers, joined, and their sizes; list n stands in ``ids`` from ``ends[n]`` to ``ends[n + 1]``."""
+    sizes = (ends[numbers + 1] - ends[numbers]).astype(np.int64)
+    return ids[np.repeat(ends[numbers] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())], sizes
 
-    def __init__(self, merges: Merges, lexicon: Lexicon, words: int = 300_000):
-        self.merges, self.lexicon, self.limit = merges, lexicon, words
-        self.recent = _Recent(self._word)
 
-    def _word(self, word: str) -> tuple[int, ...]:
-        return tuple(self.merges.encode(" " + word))
+class Known(dict):
+    """Numbers strings in the order in which they are first asked for, and holds the token ids of each."""
 
-    def learn(self, texts: list[str | None]) -> None:
-        """Look up or merge all words of some texts that aren't at hand yet."""
-        words: set[str] = set()
-        for text in texts:
-            words.update((text or "").split(" "))
-        words.discard("")
-        new = list(words.difference(self.recent))
-        if len(self.recent) + len(new) > self.limit:
-            self.recent.clear()
-            new = list(words)
-        found = self.lexicon.find(new)
-        self.recent.update((w, tuple(ids)) for w, ids in zip(new, found, strict=True) if ids is not None)
-        unseen = [w for w, ids in zip(new, found, strict=True) if ids is None]
-        split = [PATTERN.findall(" " + w) for w in unseen]
-        pieces = list(set(chain.from_iterable(split)))
-        merged = dict(zip(pieces, self.merges.merge_many(pieces), strict=True))
-        self.recent.update((w, tuple(chain.from_iterable(merged[p] for p in own))) for w, own in zip(unseen, split, strict=True))
+    def __init__(self):
+        super().__init__()
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
-    def encode(self, text: str) -> list[int]:
-        if self.merges.splitter is None:
-            return self._plain(text)
-        parts = self.merges.splitter.split(text)
-        if len(parts) == 1:
-            return self._plain(text)
-        return [i for k, part in enumerate(parts) for i in ([self.merges.added[part]] if k % 2 else self._plain(part))]
-
-    def _plain(self, text: str) -> list[int]:
-        """A word with the space before it is encoded alike wherever it stands."""
-        if RUN.search(text):
-            return self._spaced(text)
-        words = text.split(" ")
-        ids = self.merges.encode(words[0])
-        ids.extend(chain.from_iterable(map(self.recent.__getitem__, words[1:])))
-        return ids
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
 
-    def _spaced(self, text: str) -> list[int]:
-        """For texts with runs of white space: piece by piece."""
-        return [i for piece in PATTERN.findall(text) for i in self._piece(piece)]
+    def numbers(self, keys: Iterable[str]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, keys), np.int64)
 
-    def _piece(self, piece: str) -> tuple[int, ...] | list[int]:
-        return self.recent[piece[1:]] if piece[0] == " " and len(piece) > 1 and not piece[1].isspace() else self.merges.merge(piece)
+    def new(self) -> list[str]:
+        """Strings that have no token ids yet."""
+        return list(islice(self, len(self.ends) - 1, None))
 
+    def append(self, ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.ids, self.ends = np.concatenate([self.ids, ids]), np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
 
-class _Recent(dict):
-    def __init__(self, make):
-        super().__init__()
-        self.make = make
+    def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _taken(self.ids, self.ends, numbers)
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        self[word] = ids = self.make(word)
-        return ids
+
+class Encoder:
+    """Encodes whole texts; starts afresh when it has kept the ids of more than ``words`` words."""
+
+    def __init__(self, merges: Merges, lexicon: Lexicon, words: int = 300_000):
+        self.merges, self.lexicon, self.limit = merges, lexicon, words
+        self.words, self.pieces = Known(), Known()
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Token ids of each text; a null text has none.
+
+        A word with the space before it is encoded alike wherever it stands. The first word, and
+        texts with runs of white space or added tokens, are encoded piece by piece.
+        """
+        if len(self.words) > self.limit:
+            self.words, self.pieces = Known(), Known()
+        heads, tails = [], []
+        for text in texts:
+            if text and (RUN.search(text) or self.merges.splitter and self.merges.splitter.search(text)):
+                heads.append(self._split(text))
+                tails.append(None)
+            else:
+                head, space, tail = (text or "").partition(" ")
+                heads.append(PATTERN.findall(head))
+                tails.append(tail if space else None)
+        split = pc.split_pattern(pa.array(tails, pa.large_string()), " ")
+        words = split.flatten().dictionary_encode()
+        numbers = self.words.numbers(words.dictionary.to_numpy(zero_copy_only=False))
+        self._learn(self.words.new())
+        first = _cut(*self._merged(heads), [len(h) for h in heads])
+        rest = _cut(*self.words.take(numbers[words.indices.to_numpy()]), pc.fill_null(pc.list_value_length(split), 0).to_numpy())
+        return [np.concatenate(both) for both in zip(first, rest, strict=True)]
+
+    def _split(self, text: str) -> list[str]:
+        """Pieces and added tokens; what stands between added tokens holds none, so no piece equals one."""
+        parts = self.merges.splitter.split(text) if self.merges.splitter else [text]
+        return [p for k, part in enumerate(parts) for p in ([part] if k % 2 else PATTERN.findall(part))]
+
+    def _merged(self, split: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, joined, and how many each has; each different piece is merged once."""
+        numbers = self.pieces.numbers(chain.from_iterable(split))
+        new, added = self.pieces.new(), self.merges.added
+        merged = [(added[p],) if p in added else ids for p, ids in zip(new, self.merges.merge_many(new), strict=True)]
+        self.pieces.append(np.fromiter(chain.from_iterable(merged), np.int32), np.fromiter(map(len, merged), np.int64, len(merged)))
+        return self.pieces.take(numbers)
+
+    def _learn(self, new: list[str]) -> None:
+        """Look words up in the lexicon, and merge those that it lacks."""
+        known, numbers = self.lexicon.find(new)
+        found, lengths = _taken(self.lexicon.ids, self.lexicon.offsets, numbers)
+        split = [PATTERN.findall(" " + w) for w, k in zip(new, known.tolist(), strict=True) if not k]
+        merged, of_pieces = self._merged(split)
+        sizes = np.zeros(len(new), np.int64)
+        sizes[known] = lengths
+        sizes[~known] = np.diff(np.append(0, np.cumsum(of_pieces))[np.cumsum([0, *map(len, split)])])
+        ids, from_lexicon = np.empty(sizes.sum(), np.int32), np.repeat(known, sizes)
+        ids[from_lexicon], ids[~from_lexicon] = found, merged
+        self.words.append(ids, sizes)
+
+
+def _cut(ids: np.ndarray, sizes: np.ndarray, counts: Iterable[int]) -> list[np.ndarray]:
+    """Joined lists of these sizes, cut into so many lists each."""
+    return np.split(ids, np.append(0, np.cumsum(sizes))[np.cumsum(counts)])[:-1]
 
 
 def frequent_words(docs: DataFrame, count: int) -> list[str]:
@@ -351,8 +382,7 @@ def encode(docs: DataFrame, tokenizer: str, lexicon: str) -> DataFrame:
         encoder = Encoder(Merges(tokenizer), Lexicon.map(lexicon))
 
         def run(numbers, texts):
-            encoder.learn(texts)
-            return {"doc_id": numbers, "ids": [encoder.encode(t) if t else [] for t in texts]}
+            return {"doc_id": numbers, "ids": encoder.encode(texts)}
 
         return run
 
@@ -363,15 +393,27 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id`` and ``text`` of rows with token ``ids``."""
 
     def start():
-        known = Merges(tokenizer).bytes
-        return lambda ids, tokens: {"doc_id": ids, "text": [text_of(known, t) for t in tokens]}
+        known = by_id(Merges(tokenizer).bytes)
+        return lambda numbers, ids: {"doc_id": numbers, "text": texts_of(known, ids)}
 
     return map_batches(encoded.select("doc_id", "ids"), start, "doc_id long, text string")
 
 
-def text_of(known: dict[int, bytes], ids: list[int] | None) -> str:
-    """The text of token ids; bytes that aren't UTF-8 become replacement characters."""
-    return b"".join(map(known.__getitem__, ids or ())).decode("utf-8", "replace")
+def by_id(parts: dict[int, bytes]) -> pa.Array:
+    """What stands for each token id, in the place of that id."""
+    return pa.array([parts.get(i) for i in range(max(parts) + 1)], pa.large_binary())
+
+
+def joined(parts: pa.Array, ids: list, between: bytes) -> list[bytes]:
+    """For each list of token ids, what stands for them."""
+    lists = pa.array([() if x is None else x for x in ids], pa.list_(pa.int32()))
+    found = pa.ListArray.from_arrays(lists.offsets, parts.take(lists.values))
+    return pc.binary_join(found, pa.scalar(between, pa.large_binary())).to_pylist()
+
+
+def texts_of(known: pa.Array, ids: list) -> list[str]:
+    """The texts of lists of token ids; bytes that aren't UTF-8 become replacement characters."""
+    return [text.decode("utf-8", "replace") for text in joined(known, ids, b"")]
 
 
 def round_trip(docs: DataFrame, tokenizer: str, lexicon: str) -> DataFrame:
@@ -383,17 +425,17 @@ def round_trip(docs: DataFrame, tokenizer: str, lexicon: str) -> DataFrame:
 
     def start():
         merges = Merges(tokenizer)
-        encoder, digits = Encoder(merges, Lexicon.map(lexicon)), {i: str(i) for i in merges.bytes}
+        encoder = Encoder(merges, Lexicon.map(lexicon))
+        known, digits = by_id(merges.bytes), by_id({i: b"%d" % i for i in merges.bytes})
 
         def run(numbers, texts):
-            out: dict[str, list] = {"doc_id": numbers, "n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
-            encoder.learn(texts)
-            for text in texts:
-                ids = encoder.encode(text) if text else []
-                out["n_tokens"].append(len(ids))
-                out["ids_sha256"].append(sha256(",".join(map(digits.__getitem__, ids)).encode()).hexdigest())
-                out["decoded_sha256"].append(sha256(text_of(merges.bytes, ids).encode()).hexdigest())
-            return out
+            ids = encoder.encode(texts)
+            return {
+                "doc_id": numbers,
+                "n_tokens": list(map(len, ids)),
+                "ids_sha256": [sha256(x).hexdigest() for x in joined(digits, ids, b",")],
+                "decoded_sha256": [sha256(x.encode()).hexdigest() for x in texts_of(known, ids)],
+            }
 
         return run
 
